@@ -49,7 +49,7 @@ def _money(v: Column, name: str) -> tuple[Column, Column, Column]:
     text = F.try_variant_get(v, f"$.{name}", "string")
     usable_kind = kind.rlike(_NUMBER_TYPE) | (kind == F.lit("STRING"))
     # Casting the exact text rounds half away from zero to 2 places.
-    value = F.when(usable_kind, F.try_cast(text, MONEY))
+    value = F.when(usable_kind, text.try_cast(MONEY))
     return field.isNotNull(), value.isNotNull(), value
 
 
@@ -69,7 +69,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     price_present, price_ok, price = _money(v, "total_price")
     _, _, freight = _money(v, "total_freight")
     ts_text = F.try_variant_get(v, "$.order_purchase_timestamp", "string")
-    ts = F.when(ts_text.rlike(_TIMESTAMP_PATTERN), F.try_cast(ts_text, "timestamp_ntz"))
+    ts = F.when(ts_text.rlike(_TIMESTAMP_PATTERN), ts_text.try_cast("timestamp_ntz"))
     staged = messages.select(*keep, "value", F.when(is_object, parsed).alias("_v"))
     reason = (F.when(v.isNull(), F.lit("malformed"))
               .when(price_present & ~price_ok, F.lit("bad_price")))

@@ -260,3 +260,154 @@ def order_value_quantiles(spark, source_dir):
 def alert_text_lines(spark, source_dir, threshold="500.00"):
     from souk.streaming.monitor import alert_lines
     return alert_lines(codec.accepted(read_messages(spark, source_dir)), threshold)
+
+
+# ------------------------------------------------------------- load jobs
+
+# An in-process Derby database: only the session's own JVM sees it, so it
+# serves local runs.  On a cluster pass the URL of a shared database.
+LOCAL_DATABASE_URL = "jdbc:derby:memory:souk;create=true"
+LOCAL_DATABASE_PROPERTIES = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def _database(spark: SparkSession, url: str | None, properties: dict[str, str] | None):
+    if url is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("pass the JDBC url of a database every executor can reach")
+        return LOCAL_DATABASE_URL, dict(LOCAL_DATABASE_PROPERTIES)
+    return url, dict(properties or {})
+
+
+def warehouse_star_load(spark, source_dir, url: str | None = None,
+                        properties: dict[str, str] | None = None):
+    from souk.plans import loads
+    url, properties = _database(spark, url, properties)
+    return loads.warehouse_star_load(_raw(spark, source_dir), url, properties)
+
+
+def warehouse_report_suite(spark, source_dir, url: str | None = None,
+                           properties: dict[str, str] | None = None):
+    """Load the keyed star into the database, then run and save the seven reports on it."""
+    from souk.plans import loads
+    url, properties = _database(spark, url, properties)
+    loads.warehouse_star_load(_raw(spark, source_dir), url, properties)
+    return loads.warehouse_report_suite(spark, url, properties)
+
+
+def lake_star_load(spark, source_dir, out_dir: str | None = None):
+    from souk.plans import loads
+    from souk.session import new_work_dir
+    return loads.lake_star_load(_raw(spark, source_dir), out_dir or new_work_dir(spark, "lake"))
+
+
+def raw_csv_ingest(spark, source_dir, out_dir: str | None = None):
+    from souk.plans import loads
+    from souk.session import new_work_dir
+    return loads.raw_csv_ingest(_raw(spark, source_dir), out_dir or new_work_dir(spark, "csv"))
+
+
+def review_csv_ingest(spark, source_dir, out_dir: str | None = None):
+    from souk.plans import loads
+    from souk.session import new_work_dir
+    return loads.review_csv_ingest(_raw(spark, source_dir),
+                                   out_dir or new_work_dir(spark, "reviews-csv"))
+
+
+def order_event_publish(spark, source_dir, topic_dir: str | None = None):
+    """Publish one JSON message per order with items to a folder topic (or pass a Kafka writer)."""
+    from souk.plans import loads
+    from souk.session import new_work_dir
+    from souk.sources.topic import publish_files
+    topic_dir = topic_dir or new_work_dir(spark, "topic")
+    return loads.order_event_publish(_raw(spark, source_dir),
+                                     lambda values: publish_files(values, topic_dir))
+
+
+# ----------------------------------------------------------- stream jobs
+
+def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+    from souk.session import new_work_dir
+    root = new_work_dir(spark, job)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def _messages(spark, source_dir):
+    from souk.streaming.monitor import table_stream
+    return table_stream(spark, source_dir)
+
+
+def stream_summary(spark, source_dir, threshold="500.00"):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-summary")
+    return monitor.stream_summary(_messages(spark, source_dir), out, cp, threshold)
+
+
+def stream_status_totals(spark, source_dir, threshold="500.00"):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-status")
+    return monitor.stream_status_totals(_messages(spark, source_dir), out, cp, threshold)
+
+
+def stream_daily_gmv(spark, source_dir):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-daily")
+    return monitor.stream_daily_gmv(_messages(spark, source_dir), out, cp)
+
+
+def stream_high_value_alerts(spark, source_dir, threshold="500.00"):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-alerts")
+    return monitor.stream_high_value_alerts(_messages(spark, source_dir), out, cp, threshold)
+
+
+def stream_rejects(spark, source_dir):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-rejects")
+    return monitor.stream_rejects(_messages(spark, source_dir), out, cp)
+
+
+def stream_late_messages(spark, source_dir, lateness_seconds: int = 3600):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-late")
+    return monitor.stream_late_messages(_messages(spark, source_dir), out, cp, lateness_seconds)
+
+
+def stream_event_sink(spark, source_dir):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-sink")
+    return monitor.stream_event_sink(_messages(spark, source_dir), out, cp)
+
+
+def stream_latest_order_state(spark, source_dir):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-latest")
+    return monitor.stream_latest_order_state(_messages(spark, source_dir), out, cp)
+
+
+def stream_dedup_summary(spark, source_dir, threshold="500.00"):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-dedup")
+    return monitor.stream_dedup_summary(_messages(spark, source_dir), out, cp, threshold)
+
+
+def stream_windowed_gmv_watermark(spark, source_dir, window: str = "1 hour",
+                                  watermark: str = "1 hour"):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-windows")
+    return monitor.stream_windowed_gmv(_messages(spark, source_dir), out, cp, window, watermark)
+
+
+def order_stream_monitor(spark, source_dir, n: int = 1000, threshold="500.00"):
+    """Run the monitor over the whole topic; returns the final summary row."""
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "monitor")
+    outputs = monitor.run_monitor(_messages(spark, source_dir), out, cp, n, threshold)
+    return monitor.monitor_summary(spark, outputs)
+
+
+def stream_milestones(spark, source_dir, n: int = 1000, threshold="500.00"):
+    """Run the monitor over the whole topic; returns the milestones it emitted."""
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "milestones")
+    outputs = monitor.run_monitor(_messages(spark, source_dir), out, cp, n, threshold)
+    return monitor.monitor_table(spark, outputs, "milestones", monitor.MILESTONE_SCHEMA)

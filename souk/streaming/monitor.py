@@ -279,6 +279,14 @@ def stream_dedup_summary(messages: DataFrame, out: str, checkpoint: str,
     return summary_from_totals(_summary_agg(first, threshold))
 
 
+_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _wall_clock(instant: Column) -> Column:
+    """The UTC wall-clock time of a zoned timestamp, without zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+
+
 def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
                         window: str = "1 hour", watermark: str = "1 hour") -> DataFrame:
     """Hourly GMV windows on purchase time; messages later than the watermark are dropped.
@@ -286,12 +294,16 @@ def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
     The watermark trails the latest purchase time seen by ``watermark``; a
     message for a window that closed before it arrived is not counted.
     """
+    # Event time must be a zoned timestamp: read the wall-clock purchase time as
+    # UTC, so windows and the watermark never depend on the session zone.
     acc = (accepted_stream(messages).where(F.col("order_purchase_timestamp").isNotNull())
-           .withWatermark("order_purchase_timestamp", watermark))
-    agg = acc.groupBy(F.window("order_purchase_timestamp", window).alias("w")).agg(
+           .withColumn("_event", F.timestamp_micros(
+               F.timestamp_diff("MICROSECOND", _EPOCH, F.col("order_purchase_timestamp"))))
+           .withWatermark("_event", watermark))
+    agg = acc.groupBy(F.window("_event", window).alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("gmv"))
-    agg = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                     "orders", "gmv")
+    agg = agg.select(_wall_clock(F.col("w.start")).alias("window_start"),
+                     _wall_clock(F.col("w.end")).alias("window_end"), "orders", "gmv")
     upsert_log(agg, out, checkpoint)
     res = read_upserted(messages.sparkSession, out, ["window_start"],
                         "window_start timestamp_ntz, window_end timestamp_ntz, orders bigint, "
