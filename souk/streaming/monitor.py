@@ -279,12 +279,13 @@ def stream_dedup_summary(messages: DataFrame, out: str, checkpoint: str,
     return summary_from_totals(_summary_agg(first, threshold))
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _wall_clock(instant: Column) -> Column:
     """The UTC wall-clock time of a zoned timestamp, without zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
 def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
@@ -298,7 +299,7 @@ def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
     # UTC, so windows and the watermark never depend on the session zone.
     acc = (accepted_stream(messages).where(F.col("order_purchase_timestamp").isNotNull())
            .withColumn("_event", F.timestamp_micros(
-               F.timestamp_diff("MICROSECOND", _EPOCH, F.col("order_purchase_timestamp"))))
+               F.timestamp_diff("MICROSECOND", _epoch(), F.col("order_purchase_timestamp"))))
            .withWatermark("_event", watermark))
     agg = acc.groupBy(F.window("_event", window).alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("gmv"))
