@@ -141,7 +141,9 @@ def order_event_publish(raw: RawTables, publish) -> DataFrame:
 
 def _restrict(raw: RawTables, orders: DataFrame) -> RawTables:
     """The order-grain tables limited to the given order ids; dimensions whole."""
-    semi = lambda df: df.join(orders, "order_id", "left_semi")
+    def semi(df: DataFrame) -> DataFrame:
+        return df.join(orders, "order_id", "left_semi")
+
     return RawTables(customers=raw.customers, sellers=raw.sellers, products=raw.products,
                      category_names=raw.category_names,
                      market_orders=semi(raw.market_orders), order_items=semi(raw.order_items),
