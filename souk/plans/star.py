@@ -43,14 +43,24 @@ def _ascending(columns: list[str]) -> list[Column]:
 
 # ---------------------------------------------------------------- dimensions
 
+def _distinct_by_id(df: DataFrame, key: str) -> DataFrame:
+    """Whole-row distinct, hash-partitioned by the id.
+
+    Partitioning by the id alone already groups identical rows, so the
+    distinct needs no exchange of its own, and a later join on the id reuses
+    the same partitioning instead of shuffling the dimension again.
+    """
+    return df.repartition(key).distinct()
+
+
 def dim_customers(raw: RawTables) -> DataFrame:
     """Distinct (customer_id, customer_city, customer_state) rows."""
-    return raw.customers.select(*CUSTOMER_COLUMNS).distinct()
+    return _distinct_by_id(raw.customers.select(*CUSTOMER_COLUMNS), "customer_id")
 
 
 def dim_sellers(raw: RawTables) -> DataFrame:
     """Distinct (seller_id, seller_city, seller_state) rows."""
-    return raw.sellers.select(*SELLER_COLUMNS).distinct()
+    return _distinct_by_id(raw.sellers.select(*SELLER_COLUMNS), "seller_id")
 
 
 def dim_products(raw: RawTables) -> DataFrame:
@@ -62,7 +72,7 @@ def dim_products(raw: RawTables) -> DataFrame:
     names = raw.category_names.select(
         "product_category_name", F.col("product_category_name_english").alias("category_name"))
     joined = raw.products.join(names, "product_category_name", "left")
-    return joined.select(*PRODUCT_COLUMNS).distinct()
+    return _distinct_by_id(joined.select(*PRODUCT_COLUMNS), "product_id")
 
 
 def dim_date(raw: RawTables, monday_zero: bool = False) -> DataFrame:
@@ -133,16 +143,22 @@ def order_item_totals(raw: RawTables) -> DataFrame:
 
 # ---------------------------------------------------------------------- fact
 
+def _orders(raw: RawTables) -> DataFrame:
+    return raw.market_orders.select(
+        "order_id", "customer_id",
+        date_key(F.to_date("order_purchase_timestamp")).alias("date_key"))
+
+
 def _items_with_orders(raw: RawTables, with_payments: bool = True,
-                       with_reviews: bool = True) -> DataFrame:
+                       with_reviews: bool = True, orders: DataFrame | None = None) -> DataFrame:
     """Items of existing orders, with the order's customer, date key, payments and reviews.
 
     Every join here is on ``order_id``, so the four inputs are partitioned
-    once by it and joined without further exchanges.
+    once by it and joined without further exchanges.  ``orders`` may already
+    carry customer columns (see :func:`sales_view`), so the items never need
+    a second shuffle by customer.
     """
-    orders = raw.market_orders.select(
-        "order_id", "customer_id",
-        date_key(F.to_date("order_purchase_timestamp")).alias("date_key"))
+    orders = orders if orders is not None else _orders(raw)
     items = raw.order_items.select("order_id", "order_item_id", "product_id", "seller_id",
                                    "price", "freight_value")
     out = items.join(orders, "order_id", "inner")
@@ -178,8 +194,10 @@ def fact_order_items_keyed(raw: RawTables, customers_keyed: DataFrame | None = N
     customers_keyed = customers_keyed if customers_keyed is not None else dim_customers_keyed(raw)
     products_keyed = products_keyed if products_keyed is not None else dim_products_keyed(raw)
     sellers_keyed = sellers_keyed if sellers_keyed is not None else dim_sellers_keyed(raw)
-    out = (_items_with_orders(raw)
-           .join(customers_keyed.select("customer_key", "customer_id"), "customer_id")
+    # Customers meet the orders first, so the items are shuffled by order only.
+    orders = _orders(raw).join(customers_keyed.select("customer_key", "customer_id"),
+                               "customer_id")
+    out = (_items_with_orders(raw, orders=orders)
            .join(products_keyed.select("product_key", "product_id"), "product_id")
            .join(sellers_keyed.select("seller_key", "seller_id"), "seller_id"))
     return out.select(*KEYED_FACT_COLUMNS)
@@ -201,9 +219,10 @@ def sales_view(raw: RawTables, with_payments: bool = True, with_reviews: bool =
     natural ids, without numbering the dimensions first.  Reports read this
     view; :func:`sales_view_from_star` gives the same view over a stored star.
     """
-    base = _items_with_orders(raw, with_payments, with_reviews)
-    out = (base.join(dim_customers(raw), "customer_id")
-           .join(dim_products(raw).select("product_id", "category_name"), "product_id")
+    # Customers meet the orders first, so the items are shuffled by order only.
+    orders = _orders(raw).join(dim_customers(raw), "customer_id")
+    base = _items_with_orders(raw, with_payments, with_reviews, orders=orders)
+    out = (base.join(dim_products(raw).select("product_id", "category_name"), "product_id")
            .join(dim_sellers(raw), "seller_id"))
     return out.select(*SALES_COLUMNS)
 
