@@ -21,12 +21,12 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     return RawTables.load(spark, source_dir)
 
 
-def _sales(spark: SparkSession, source_dir: str, **kw) -> DataFrame:
-    return star.sales_view(_raw(spark, source_dir), **kw)
+def _sales(raw: RawTables, **kw) -> DataFrame:
+    return star.sales_view(raw, **kw)
 
 
-def _dates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return star.dim_date(_raw(spark, source_dir), monday_zero=True)
+def _dates(raw: RawTables) -> DataFrame:
+    return star.dim_date(raw, monday_zero=True)
 
 
 # ------------------------------------------------------------------ the star
@@ -116,34 +116,41 @@ def approx_state_customers(spark, source_dir):
 # ---------------------------------------------------------- warehouse reports
 
 def monthly_gmv(spark, source_dir):
-    return reports.monthly_gmv(_sales(spark, source_dir, with_payments=False, with_reviews=False),
-                               _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.monthly_gmv(_sales(raw, with_payments=False, with_reviews=False),
+                               _dates(raw))
 
 
 def top_categories(spark, source_dir, k: int = 10):
-    return reports.top_categories(_sales(spark, source_dir, with_payments=False), k)
+    raw = _raw(spark, source_dir)
+    return reports.top_categories(_sales(raw, with_payments=False), k)
 
 
 def top_sellers(spark, source_dir, k: int = 10):
-    return reports.top_sellers(_sales(spark, source_dir, with_payments=False, with_reviews=False), k)
+    raw = _raw(spark, source_dir)
+    return reports.top_sellers(_sales(raw, with_payments=False, with_reviews=False), k)
 
 
 def revenue_by_state(spark, source_dir):
-    return reports.revenue_by_state(_sales(spark, source_dir, with_payments=False,
+    raw = _raw(spark, source_dir)
+    return reports.revenue_by_state(_sales(raw, with_payments=False,
                                            with_reviews=False))
 
 
 def review_distribution(spark, source_dir):
-    return reports.review_distribution(_sales(spark, source_dir, with_payments=False))
+    raw = _raw(spark, source_dir)
+    return reports.review_distribution(_sales(raw, with_payments=False))
 
 
 def mom_growth(spark, source_dir):
-    return reports.mom_growth(_sales(spark, source_dir, with_payments=False, with_reviews=False),
-                              _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.mom_growth(_sales(raw, with_payments=False, with_reviews=False),
+                              _dates(raw))
 
 
 def freight_ratio(spark, source_dir, min_items: int = 100, k: int = 10):
-    return reports.freight_ratio(_sales(spark, source_dir, with_payments=False,
+    raw = _raw(spark, source_dir)
+    return reports.freight_ratio(_sales(raw, with_payments=False,
                                         with_reviews=False), min_items, k)
 
 
@@ -159,59 +166,71 @@ def top_categories_brief(spark, source_dir, k: int = 5):
 
 
 def yoy_monthly_growth(spark, source_dir):
-    return reports.yoy_monthly_growth(_sales(spark, source_dir, with_payments=False,
-                                             with_reviews=False), _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.yoy_monthly_growth(_sales(raw, with_payments=False,
+                                             with_reviews=False), _dates(raw))
 
 
 def seller_review_scores(spark, source_dir):
-    return reports.seller_review_scores(_sales(spark, source_dir, with_payments=False))
+    raw = _raw(spark, source_dir)
+    return reports.seller_review_scores(_sales(raw, with_payments=False))
 
 
 def category_review_distribution(spark, source_dir):
-    return reports.category_review_distribution(_sales(spark, source_dir, with_payments=False))
+    raw = _raw(spark, source_dir)
+    return reports.category_review_distribution(_sales(raw, with_payments=False))
 
 
 def monthly_gmv_by_state(spark, source_dir):
-    return reports.monthly_gmv_by_state(_sales(spark, source_dir, with_payments=False,
-                                               with_reviews=False), _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.monthly_gmv_by_state(_sales(raw, with_payments=False,
+                                               with_reviews=False), _dates(raw))
 
 
 def monthly_category_revenue(spark, source_dir):
-    return reports.monthly_category_revenue(_sales(spark, source_dir, with_payments=False,
-                                                   with_reviews=False), _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.monthly_category_revenue(_sales(raw, with_payments=False,
+                                                   with_reviews=False), _dates(raw))
 
 
 def daily_gmv(spark, source_dir):
-    return reports.daily_gmv(_sales(spark, source_dir, with_payments=False, with_reviews=False),
-                             _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.daily_gmv(_sales(raw, with_payments=False, with_reviews=False),
+                             _dates(raw))
 
 
 def weekday_revenue(spark, source_dir):
-    return reports.weekday_revenue(_sales(spark, source_dir, with_payments=False,
-                                          with_reviews=False), _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.weekday_revenue(_sales(raw, with_payments=False,
+                                          with_reviews=False), _dates(raw))
 
 
 def quarterly_gmv(spark, source_dir):
-    return reports.quarterly_gmv(_sales(spark, source_dir, with_payments=False, with_reviews=False),
-                                 _dates(spark, source_dir))
+    raw = _raw(spark, source_dir)
+    return reports.quarterly_gmv(_sales(raw, with_payments=False, with_reviews=False),
+                                 _dates(raw))
 
 
 def seller_state_revenue(spark, source_dir):
-    return reports.seller_state_revenue(_sales(spark, source_dir, with_payments=False,
+    raw = _raw(spark, source_dir)
+    return reports.seller_state_revenue(_sales(raw, with_payments=False,
                                                with_reviews=False))
 
 
 def top_products(spark, source_dir, k: int = 10):
-    return reports.top_products(_sales(spark, source_dir, with_payments=False, with_reviews=False), k)
+    raw = _raw(spark, source_dir)
+    return reports.top_products(_sales(raw, with_payments=False, with_reviews=False), k)
 
 
 def top_categories_per_state(spark, source_dir, k: int = 3):
-    return reports.top_categories_per_state(_sales(spark, source_dir, with_payments=False,
+    raw = _raw(spark, source_dir)
+    return reports.top_categories_per_state(_sales(raw, with_payments=False,
                                                    with_reviews=False), k)
 
 
 def freight_ratio_by_state(spark, source_dir):
-    return reports.freight_ratio_by_state(_sales(spark, source_dir, with_payments=False,
+    raw = _raw(spark, source_dir)
+    return reports.freight_ratio_by_state(_sales(raw, with_payments=False,
                                                  with_reviews=False))
 
 

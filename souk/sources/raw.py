@@ -7,7 +7,7 @@ pushes filters into the Parquet scan of each query.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +26,34 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return typed(spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}"), columns)
 
 
-@dataclass
 class RawTables:
-    """The eight raw inputs of the star, as lazy typed DataFrames."""
-
-    customers: DataFrame
-    sellers: DataFrame
-    products: DataFrame
-    category_names: DataFrame
-    market_orders: DataFrame
-    order_items: DataFrame
-    order_payments: DataFrame
-    order_reviews: DataFrame
+    """The eight raw inputs of the star, as lazy typed DataFrames.
+
+    Tables passed to the constructor are used as given.  :meth:`load` reads
+    each table from its folder on first use only, so a job opens just the
+    tables its plan needs, and every use within the job shares one read.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(RAW_TABLES)
+        if unknown:
+            raise TypeError(f"not raw tables: {sorted(unknown)}")
+        if loader is None and set(tables) != set(RAW_TABLES):
+            raise TypeError(f"missing raw tables: {sorted(set(RAW_TABLES) - set(tables))}")
+        self._tables = dict(tables)
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in RAW_TABLES:
+            raise AttributeError(name)
+        tables = self.__dict__["_tables"]
+        if name not in tables:
+            tables[name] = self.__dict__["_loader"](name)
+        return tables[name]
 
     @classmethod
     def load(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "RawTables":
-        return cls(**{name: read_table(spark, root, name, fmt) for name in RAW_TABLES})
+        return cls(loader=lambda name: read_table(spark, root, name, fmt))
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RAW_TABLES}
