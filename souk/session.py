@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 
 # Settings this library is designed for.  AQE re-plans joins at run time
 # (size-checked broadcast, skew-join splitting of hot sellers and products,
-# partition coalescing); ANSI keeps overflow and bad casts loud.
+# partition coalescing); ANSI keeps overflow and bad casts loud.  The
+# per-order stream state (latest and first delivery of every order) grows
+# with the order count, so it lives in RocksDB rather than on the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
