@@ -13,7 +13,10 @@ from pyspark.sql import SparkSession
 # partition coalescing); ANSI keeps overflow and bad casts loud.  The
 # per-order stream state (latest and first delivery of every order) grows
 # with the order count, so it lives in RocksDB rather than on the JVM heap.
+# Lineage cuts made per trigger (milestone numbering) are removed by Spark's
+# cleaner once nothing refers to them.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
