@@ -58,8 +58,23 @@ def warehouse_star_load(raw: RawTables, url: str, properties: dict[str, str]) ->
     return _counts(spark, rows)
 
 
-def read_warehouse_star(spark: SparkSession, url: str, properties: dict[str, str]) -> dict:
-    return {name: warehouse.read_table(spark, url, name, properties) for name in STAR_TABLES}
+# Integer column each stored table is read in ranges of; the date dimension is
+# one row per day and is read whole.
+SPLIT_COLUMNS = {"dim_customers": "customer_key", "dim_products": "product_key",
+                 "dim_sellers": "seller_key", "fact_order_items": "customer_key"}
+
+
+def read_warehouse_star(spark: SparkSession, url: str, properties: dict[str, str],
+                        partitions: int | None = None) -> dict:
+    """The stored keyed star; large tables are read in parallel key ranges."""
+    out = {}
+    for name in STAR_TABLES:
+        if name in SPLIT_COLUMNS:
+            out[name] = warehouse.read_table_split(spark, url, name, properties,
+                                                   SPLIT_COLUMNS[name], partitions)
+        else:
+            out[name] = warehouse.read_table(spark, url, name, properties)
+    return out
 
 
 def run_warehouse_reports(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -46,6 +46,10 @@ def test_warehouse_load_and_reports_round_trip(spark):
         assert _same(stored.drop(*[c for c in stored.columns if c.endswith("_key")
                                    and c != "date_key"]),
                      df.drop(*[c for c in df.columns if c.endswith("_key") and c != "date_key"])), name
+    split = loads.read_warehouse_star(spark, url, props, partitions=3)
+    assert split["fact_order_items"].rdd.getNumPartitions() == 3
+    for name, df in split.items():
+        assert _same(df, warehouse.read_table(spark, url, name, props)), name
     suite = {r.report_name: r.row_count
              for r in jobs.warehouse_report_suite(spark, source, url, props).collect()}
     for name in loads.WAREHOUSE_REPORTS:
