@@ -266,3 +266,44 @@ def test_event_sink_holds_each_accepted_message_once(spark, scale):
     want = sorted((r["msg_partition"], r["msg_offset"], float(r["total_price"]))
                   for r in brute.accepted(source))
     assert got == want
+
+
+def _deliver_in_two_parts(spark, source, work):
+    """Write the topic's earlier half, return a function that delivers the rest."""
+    messages = read_messages(spark, source)
+    times = sorted(r[0] for r in messages.select("broker_time").collect())
+    cut = times[len(times) // 2]
+    topic = f"{work}/topic"
+    messages.where(F.col("broker_time") < F.lit(cut)).write.mode("append").parquet(topic)
+
+    def rest():
+        messages.where(F.col("broker_time") >= F.lit(cut)).write.mode("append").parquet(topic)
+    return topic, rest
+
+
+def test_latest_order_state_resumes_without_losing_updates(spark):
+    source = data_dir("sf0.001")
+    work = new_work_dir(spark, "test-latest-restart")
+    topic, rest = _deliver_in_two_parts(spark, source, work)
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+    monitor.stream_latest_order_state(monitor.message_stream(spark, topic), out, checkpoint)
+    rest()
+    final = monitor.stream_latest_order_state(monitor.message_stream(spark, topic), out, checkpoint)
+    _, last = _first_and_last(brute.accepted(source))
+    got = {r.order_id: (r.msg_partition, r.msg_offset) for r in final.collect()}
+    assert got == {k: (r["msg_partition"], r["msg_offset"]) for k, r in last.items()}
+
+
+def test_event_sink_lands_each_message_once_across_a_restart(spark):
+    source = data_dir("sf0.001")
+    work = new_work_dir(spark, "test-sink-restart")
+    topic, rest = _deliver_in_two_parts(spark, source, work)
+    out, checkpoint = f"{work}/out", f"{work}/checkpoint"
+    monitor.stream_event_sink(monitor.message_stream(spark, topic), out, checkpoint)
+    rest()
+    events = monitor.stream_event_sink(monitor.message_stream(spark, topic), out, checkpoint)
+    got = sorted((r.msg_partition, r.msg_offset) for r in events.collect())
+    assert got == sorted((r["msg_partition"], r["msg_offset"]) for r in brute.accepted(source))
+    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    assert len(rejects) == sum(1 for m in brute.messages(source)
+                               if brute.decode(m["value"])[1] is not None)
