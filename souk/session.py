@@ -14,8 +14,12 @@ from pyspark.sql import SparkSession
 # per-order stream state (latest and first delivery of every order) grows
 # with the order count, so it lives in RocksDB rather than on the JVM heap.
 # Lineage cuts made per trigger (milestone numbering) are removed by Spark's
-# cleaner once nothing refers to them.
+# cleaner once nothing refers to them.  A hot seller (a tenth of all items)
+# is followed by a per-seller aggregate; AQE splits that join's skewed
+# partition only when allowed to add the one extra (small, partially
+# aggregated) shuffle this needs, hence forceOptimizeSkewedJoin.
 RECOMMENDED_CONF = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -67,3 +67,37 @@ def test_items_are_shuffled_once_before_the_dimension_joins(spark):
         if key:
             exchanges.append(key.group(1))
     assert exchanges == ["order_id", "product_id"], plan
+
+
+SKEW_PROBE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+def test_hot_seller_and_product_joins_are_split_without_changing_the_answer(spark):
+    """Thresholds shrunk so the small tables look like large skewed ones: the joins on the
+    hot seller and the hot product must both be split, and the report stay the same."""
+    source = data_dir("sf0.01")
+    want = jobs.top_sellers(spark, source).collect()
+    before = {k: spark.conf.get(k, None) for k in SKEW_PROBE}
+    for k, v in SKEW_PROBE.items():
+        spark.conf.set(k, v)
+    try:
+        df = jobs.top_sellers(spark, source)
+        got = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == want
+    split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
+    assert any("seller_id" in line for line in split), plan
+    assert any("product_id" in line for line in split), plan
