@@ -77,10 +77,18 @@ def top_sellers(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def revenue_by_state(sales: DataFrame) -> DataFrame:
-    """Revenue, distinct orders and customers and mean item price per customer state."""
-    g = sales.groupBy("customer_state").agg(
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_id").alias("unique_customers"), *_revenue_parts())
+    """Revenue, distinct orders and customers and mean item price per customer state.
+
+    Every order belongs to one customer, so distinct orders per state add up
+    over that state's customers.  Grouping by (state, customer) first leaves
+    a single distinct count per group instead of two, which Spark would run
+    through an Expand that triples the rows before the shuffle.
+    """
+    per_customer = sales.groupBy("customer_state", "customer_id").agg(
+        F.count_distinct("order_id").alias("_orders"), *_revenue_parts())
+    g = per_customer.groupBy("customer_state").agg(
+        F.sum("_orders").alias("total_orders"), F.count("customer_id").alias("unique_customers"),
+        F.sum("_gmv").alias("_gmv"), F.sum("_n_price").alias("_n_price"))
     out = g.select("customer_state", "total_orders", "unique_customers",
                    money_out(F.col("_gmv")).alias("total_revenue"),
                    mean_money(F.col("_gmv"), F.col("_n_price")).alias("avg_order_value"))
