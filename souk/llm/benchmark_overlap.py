@@ -17,10 +17,10 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from souk.llm.lookup import few
 from souk.session import checkpoint_root
 
 WINDOW_WORDS = 13
-BROADCAST_BYTES = 32 << 20
 
 
 def plain_words(text: Column) -> Column:
@@ -29,12 +29,6 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
-def _few(words: DataFrame) -> DataFrame:
-    """A list of words to look up: sent to every task if it is at most BROADCAST_BYTES long, else joined by a shuffle."""
-    size = words.agg(F.sum(F.octet_length("word") + 64)).first()[0] or 0
-    return F.broadcast(words) if size <= BROADCAST_BYTES else words
-
-
 def item_windows(items: DataFrame, window_words: int, id_col: str, text_col: str) -> DataFrame:
     """The windows of each item: item_id, window (its words, joined by spaces) and words."""
     words = items.select(items[id_col].cast("string").alias("item_id"), plain_words(items[text_col]).alias("item")).where(F.size("item") > 0)
@@ -62,14 +56,14 @@ def overlaps(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS
 
     distinct_windows = windows.select("window", "words").distinct()
     vocabulary = distinct_windows.select(F.explode("words").alias("word")).distinct()
-    frequency = occurrences.select("word").join(_few(vocabulary), "word").groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
+    frequency = occurrences.select("word").join(few(vocabulary), "word").groupBy("word").agg(F.count(F.lit(1)).alias("uses"))
     placed = distinct_windows.select("window", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
     # A window with a word that no document holds can't occur: the inner join and the count drop it.
     rarest = (placed.join(frequency, "word").groupBy("window", "length")
               .agg(F.count(F.lit(1)).alias("known"), F.min(F.struct("uses", "word", "offset")).alias("rarest"))
               .where("known = length").select("window", "length", "rarest.word", "rarest.offset").checkpoint())
 
-    found = occurrences.join(_few(rarest.select("word").distinct()), "word", "left_semi").join(rarest, "word")
+    found = occurrences.join(few(rarest.select("word").distinct()), "word", "left_semi").join(rarest, "word")
     start = F.col("at") - F.col("offset")
     inside = found.where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
     candidates = inside.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import benchmark_overlap, exact_copies, licenses, packing, token_files, tokens
+from souk.llm import benchmark_overlap, exact_copies, licenses, near_copies, packing, token_files, tokens
 from souk.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -44,6 +44,11 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_copies.mark_copies(_table(spark, source_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its group of nearly equal documents."""
+    return near_copies.near_groups(_table(spark, source_dir, "documents"))
+
+
 def license_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the licences that it names or quotes."""
     return licenses.find_licenses(_table(spark, source_dir, "documents"))

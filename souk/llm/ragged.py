@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 # Texts are worked on in slices of about this many bytes, so that the
 # temporary arrays (8 bytes for each byte of text) stay small and in cache.
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 12
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _BASE = 0x9E3779B97F4A7C15
@@ -131,11 +132,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
 
 
 def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Runs of whole texts of at most ``limit`` bytes, or of one longer text."""
+    """Runs of at most SLICE_TEXTS whole texts with at most ``limit`` bytes, or of one longer text."""
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        yield first, min(last, n)
+        last = min(last, first + SLICE_TEXTS, n)
+        yield first, last
         first = last
 
 

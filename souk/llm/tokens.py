@@ -97,23 +97,22 @@ class TokenIds(ChunkTable):
 
     def learn(self, chunks: list[bytes]) -> None:
         """Words go through the tokenizer in one text, cut again at the ids that end a word."""
-        found: list[list[int] | np.ndarray] = [[]] * len(chunks)
         texts = [c.decode("utf-8", "replace") for c in chunks]
-        words = [i for i, c in enumerate(chunks) if c.isalpha()]  # ASCII letters only: one pre-token each
-        if not self._ends_word.any():
-            words = []
-        if words:
-            ids = np.array(self._tokenizer.encode_batch_fast([" ".join([texts[i] for i in words])], add_special_tokens=False)[0].ids)
-            for i, own in zip(words, np.split(ids, np.flatnonzero(self._ends_word[ids])[:-1] + 1), strict=True):
-                found[i] = own
-        known = set(words)
-        others = [i for i in range(len(chunks)) if i not in known]
-        for i, own in zip(others, self._tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False), strict=True):
-            found[i] = own.ids
-        for ids in found:
-            self._starts.append(len(self._ids))
-            self._lengths.append(len(ids))
-            self._ids.extend(ids)
+        starts, lengths = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
+        words = np.array([c.isalpha() for c in chunks]) & self._ends_word.any()  # ASCII letters only: one pre-token each
+        if words.any():
+            joined = " ".join(t for t, word in zip(texts, words.tolist(), strict=True) if word)
+            ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+            ends = np.flatnonzero(self._ends_word[ids]) + 1
+            lengths[words] = np.diff(ends, prepend=0)
+            starts[words] = len(self._ids) + ends - lengths[words]
+            self._ids.frombytes(ids.tobytes())
+        others = np.flatnonzero(~words).tolist()
+        for i, found in zip(others, self._tokenizer.encode_batch_fast([texts[i] for i in others], add_special_tokens=False), strict=True):
+            starts[i], lengths[i] = len(self._ids), len(found.ids)
+            self._ids.extend(found.ids)
+        self._starts.frombytes(starts.tobytes())
+        self._lengths.frombytes(lengths.tobytes())
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and where each text's ids begin; ``end_id`` closes each text."""
