@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import benchmark_overlap, exact_copies, licenses, near_copies, packing, token_files, tokens
+from souk.llm import benchmark_overlap, exact_copies, licenses, near_copies, packing, quality, repeats, token_files, tokens, toxicity
 from souk.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
@@ -27,6 +27,12 @@ def _tokenizer(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's size, what earlier documents repeat of it, and a digest of the rest."""
+    found = repeats.remove_repeats(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document in training sequences of 2048 tokens."""
     return packing.pack(_table(spark, source_dir, "documents"), _tokenizer(tokenizer_dir))
@@ -44,6 +50,16 @@ def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return exact_copies.mark_copies(_table(spark, source_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the probability that it is of good quality."""
+    return quality.quality_scores(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the probability that it is toxic."""
+    return toxicity.toxicity_scores(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))
+
+
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its group of nearly equal documents."""
     return near_copies.near_groups(_table(spark, source_dir, "documents"))
