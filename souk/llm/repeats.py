@@ -170,8 +170,11 @@ def _strings_seen_before(table: pa.Table) -> pa.Table:
     """For each shard, which strings of its segments a smaller id in any shard has."""
     counts, rows = _joined(table["counts"], "u1")
     counts, owners = counts.astype(np.int64), _joined(table["owners"], "<i8")[0]
-    places, texts = _joined(table["places"], "<u4")[0], text_bytes(table["texts"])[0]
+    places = _joined(table["places"], "<u4")[0]
     offsets = counts_to_offsets(counts + STRING_BYTES - 1)
+    sizes = np.diff(offsets[np.searchsorted(rows, np.arange(table.num_rows + 1))])
+    texts = np.frombuffer(b"".join(pa.decompress(packed.as_py(), int(size), "zstd", asbytes=True)
+                                   for packed, size in zip(table["texts"], sizes, strict=True)), np.uint8)
     hashes = SpanHasher(texts, fold=False).spans(offsets[:-1], offsets[1:])
     # Equal segments of several shards are sorted as one, with the smallest owner.
     order = np.lexsort((owners, hashes))
@@ -230,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             mine = sent[part]
             starts, counts = shard.starts[mine], shard.counts[mine]
             rows.append((bucket, own["shard"][0].as_py(), starts.astype("<u4").tobytes(), counts.astype("u1").tobytes(),
-                         shard.owners[mine].astype("<i8").tobytes(), shard.data[ragged_take(starts, counts + STRING_BYTES - 1)].tobytes()))
+                         shard.owners[mine].astype("<i8").tobytes(), pa.compress(shard.data[ragged_take(starts, counts + STRING_BYTES - 1)].tobytes(), "zstd", asbytes=True)))
         return _binaries(rows, ["bucket", "shard", "places", "counts", "owners", "texts"])
 
     segments = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(
