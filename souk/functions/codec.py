@@ -23,6 +23,8 @@ EVENT_FIELDS = ["order_id", "customer_id", "order_status", "order_purchase_times
 DECODED_FIELDS = EVENT_FIELDS
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 _TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+# Stands behind a message's text while it is parsed; no message holds it.
+_END = "souk:end-of-message"
 # Variant types that are JSON numbers.
 _NUMBER_TYPE = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
@@ -62,9 +64,12 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     raw = F.col("value")
     valid_text = F.is_valid_utf8(raw)
     text = F.when(valid_text, raw.cast("string"))
-    parsed = F.try_parse_json(text)
+    # The parser ignores what follows a complete value.  As the first of two
+    # array elements, a value must end where the marker's comma stands.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    parsed = F.try_variant_get(pair, "$[0]", "variant")
     is_object = (F.schema_of_variant(parsed).startswith("OBJECT")
-                 & F.rtrim(text).endswith("}"))
+                 & (F.try_variant_get(pair, "$[1]", "string") == _END))
     v = F.col("_v")
     price_present, price_ok, price = _money(v, "total_price")
     _, _, freight = _money(v, "total_freight")

@@ -13,6 +13,7 @@ from souk.functions import codec
 from souk.plans import orders as order_plans
 from souk.plans import quality
 from souk.plans import reports
+from souk.plans import service
 from souk.plans import star
 from souk.sources.raw import RawTables, read_messages
 
@@ -128,7 +129,8 @@ def top_categories(spark, source_dir, k: int = 10):
 
 def top_sellers(spark, source_dir, k: int = 10):
     raw = _raw(spark, source_dir)
-    return reports.top_sellers(_sales(raw, with_payments=False, with_reviews=False), k)
+    return reports.top_sellers(_sales(raw, with_payments=False, with_reviews=False, with_sellers=False),
+                               star.dim_sellers(raw), k)
 
 
 def revenue_by_state(spark, source_dir):
@@ -173,7 +175,8 @@ def yoy_monthly_growth(spark, source_dir):
 
 def seller_review_scores(spark, source_dir):
     raw = _raw(spark, source_dir)
-    return reports.seller_review_scores(_sales(raw, with_payments=False))
+    return reports.seller_review_scores(_sales(raw, with_payments=False, with_sellers=False),
+                                        star.dim_sellers(raw))
 
 
 def category_review_distribution(spark, source_dir):
@@ -342,11 +345,47 @@ def order_event_publish(spark, source_dir, topic_dir: str | None = None):
                                      lambda values: publish_files(values, topic_dir))
 
 
+def order_topic_roundtrip(spark, source_dir, topic_dir: str | None = None, n: int = 1000, threshold="500.00"):
+    """Publish every order event to a new topic and let the monitor consume it; returns what it received."""
+    from souk.session import new_work_dir
+    from souk.streaming import monitor
+    topic_dir = topic_dir or new_work_dir(spark, "topic")
+    order_event_publish(spark, source_dir, topic_dir)
+    out, cp = _stream_dirs(spark, "roundtrip")
+    monitor.run_monitor(monitor.message_stream(spark, topic_dir), out, cp, n, threshold)
+    return codec.accepted(spark.read.parquet(topic_dir), keep=monitor.MESSAGE_COLUMNS)
+
+
+# --------------------------------------------------------- service reports
+
+def delivery_days_by_state(spark, source_dir):
+    return service.delivery_days_by_state(_raw(spark, source_dir))
+
+
+def payment_type_mix(spark, source_dir):
+    return service.payment_type_mix(_raw(spark, source_dir))
+
+
+def repeat_customer_rate(spark, source_dir):
+    return service.repeat_customer_rate(_raw(spark, source_dir))
+
+
+def seller_late_shipping(spark, source_dir):
+    return service.seller_late_shipping(_raw(spark, source_dir))
+
+
+def review_answer_lag(spark, source_dir):
+    return service.review_answer_lag(_raw(spark, source_dir))
+
+
 # ----------------------------------------------------------- stream jobs
+#
+# Each keeps its results and checkpoint in ``work_dir``, a new folder unless
+# given.  A later call with the same folder goes on where the last one stopped.
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
+def _stream_dirs(spark: SparkSession, job: str, work_dir: str | None = None) -> tuple[str, str]:
     from souk.session import new_work_dir
-    root = new_work_dir(spark, job)
+    root = work_dir.rstrip("/") if work_dir else new_work_dir(spark, job)
     return f"{root}/out", f"{root}/checkpoint"
 
 
@@ -355,78 +394,78 @@ def _messages(spark, source_dir):
     return table_stream(spark, source_dir)
 
 
-def stream_summary(spark, source_dir, threshold="500.00"):
+def stream_summary(spark, source_dir, threshold="500.00", work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-summary")
+    out, cp = _stream_dirs(spark, "stream-summary", work_dir)
     return monitor.stream_summary(_messages(spark, source_dir), out, cp, threshold)
 
 
-def stream_status_totals(spark, source_dir, threshold="500.00"):
+def stream_status_totals(spark, source_dir, threshold="500.00", work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-status")
+    out, cp = _stream_dirs(spark, "stream-status", work_dir)
     return monitor.stream_status_totals(_messages(spark, source_dir), out, cp, threshold)
 
 
-def stream_daily_gmv(spark, source_dir):
+def stream_daily_gmv(spark, source_dir, work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-daily")
+    out, cp = _stream_dirs(spark, "stream-daily", work_dir)
     return monitor.stream_daily_gmv(_messages(spark, source_dir), out, cp)
 
 
-def stream_high_value_alerts(spark, source_dir, threshold="500.00"):
+def stream_high_value_alerts(spark, source_dir, threshold="500.00", work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-alerts")
+    out, cp = _stream_dirs(spark, "stream-alerts", work_dir)
     return monitor.stream_high_value_alerts(_messages(spark, source_dir), out, cp, threshold)
 
 
-def stream_rejects(spark, source_dir):
+def stream_rejects(spark, source_dir, work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-rejects")
+    out, cp = _stream_dirs(spark, "stream-rejects", work_dir)
     return monitor.stream_rejects(_messages(spark, source_dir), out, cp)
 
 
-def stream_late_messages(spark, source_dir, lateness_seconds: int = 3600):
+def stream_late_messages(spark, source_dir, lateness_seconds: int = 3600, work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-late")
+    out, cp = _stream_dirs(spark, "stream-late", work_dir)
     return monitor.stream_late_messages(_messages(spark, source_dir), out, cp, lateness_seconds)
 
 
-def stream_event_sink(spark, source_dir):
+def stream_event_sink(spark, source_dir, work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-sink")
+    out, cp = _stream_dirs(spark, "stream-sink", work_dir)
     return monitor.stream_event_sink(_messages(spark, source_dir), out, cp)
 
 
-def stream_latest_order_state(spark, source_dir):
+def stream_latest_order_state(spark, source_dir, work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-latest")
+    out, cp = _stream_dirs(spark, "stream-latest", work_dir)
     return monitor.stream_latest_order_state(_messages(spark, source_dir), out, cp)
 
 
-def stream_dedup_summary(spark, source_dir, threshold="500.00"):
+def stream_dedup_summary(spark, source_dir, threshold="500.00", work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-dedup")
+    out, cp = _stream_dirs(spark, "stream-dedup", work_dir)
     return monitor.stream_dedup_summary(_messages(spark, source_dir), out, cp, threshold)
 
 
 def stream_windowed_gmv_watermark(spark, source_dir, window: str = "1 hour",
-                                  watermark: str = "1 hour"):
+                                  watermark: str = "1 hour", work_dir: str | None = None):
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-windows")
+    out, cp = _stream_dirs(spark, "stream-windows", work_dir)
     return monitor.stream_windowed_gmv(_messages(spark, source_dir), out, cp, window, watermark)
 
 
-def order_stream_monitor(spark, source_dir, n: int = 1000, threshold="500.00"):
+def order_stream_monitor(spark, source_dir, n: int = 1000, threshold="500.00", work_dir: str | None = None):
     """Run the monitor over the whole topic; returns the final summary row."""
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "monitor")
+    out, cp = _stream_dirs(spark, "monitor", work_dir)
     outputs = monitor.run_monitor(_messages(spark, source_dir), out, cp, n, threshold)
     return monitor.monitor_summary(spark, outputs)
 
 
-def stream_milestones(spark, source_dir, n: int = 1000, threshold="500.00"):
+def stream_milestones(spark, source_dir, n: int = 1000, threshold="500.00", work_dir: str | None = None):
     """Run the monitor over the whole topic; returns the milestones it emitted."""
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "milestones")
+    out, cp = _stream_dirs(spark, "milestones", work_dir)
     outputs = monitor.run_monitor(_messages(spark, source_dir), out, cp, n, threshold)
     return monitor.monitor_table(spark, outputs, "milestones", monitor.MILESTONE_SCHEMA)

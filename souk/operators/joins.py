@@ -1,34 +1,21 @@
-"""Joins that guard against data growth and hot keys."""
+"""Joins whose result repeats rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast on the strength of a measured count.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` has at most ``limit`` rows.
-
-    Beyond the limit the side is returned unhinted and Spark shuffles it (AQE
-    may still switch to a broadcast on measured sizes, and splits hot keys).
-    """
-    small = df.limit(limit + 1).count() <= limit
-    return F.broadcast(df) if small else df
-
 
 def multiply_by_matches(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Repeat each fact row once per ``dim`` row with its ``key`` (once if none match).
 
-    This is a left join against the id column of ``dim`` without shuffling
-    the fact against the whole dimension: only ids that repeat in ``dim``
-    matter, and those are counted first and broadcast when few.
+    This is a left join against the id column of ``dim``.  Only ids that repeat
+    in ``dim`` matter, so the join is against those ids and their counts; Spark
+    picks its strategy from their measured size while the query runs.
     """
     repeats = (dim.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
                .where(F.col("_copies") > 1))
-    joined = fact.join(broadcast_if_small(repeats), key, "left")
+    joined = fact.join(repeats, key, "left")
     copies = F.coalesce(F.col("_copies"), F.lit(1))
     return (joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
             .drop("_copies", "_copy").select(*fact.columns))

@@ -14,7 +14,8 @@ from souk.plans import reports, star
 from souk.plans.orders import order_events
 from souk.schemas import RAW_TABLES
 from souk.sources import files, warehouse
-from souk.sources.raw import RawTables
+from souk.session import checkpoint_root
+from souk.sources.raw import TEXT_TABLES, RawTables, read_csv
 
 STAR_TABLES = ["dim_customers", "dim_products", "dim_sellers", "dim_date", "fact_order_items"]
 WAREHOUSE_REPORTS = ["monthly_gmv", "top_categories", "top_sellers", "revenue_by_state",
@@ -79,17 +80,18 @@ def read_warehouse_star(spark: SparkSession, url: str, properties: dict[str, str
 
 def run_warehouse_reports(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The seven warehouse reports, with default parameters, over a stored keyed star."""
-    sales = star.sales_view_from_star(stored["fact_order_items"], stored["dim_customers"],
-                                      stored["dim_products"], stored["dim_sellers"])
-    dates = stored["dim_date"]
+    # Every row of the keyed fact has its dimension rows, so a report joins only what it reads.
+    fact, dates = stored["fact_order_items"], stored["dim_date"]
+    by_product = fact.join(stored["dim_products"].select("product_key", "category_name"), "product_key")
+    by_customer = fact.join(stored["dim_customers"].select("customer_key", "customer_id", "customer_state"), "customer_key")
     return {
-        "monthly_gmv": reports.monthly_gmv(sales, dates),
-        "top_categories": reports.top_categories(sales, 10),
-        "top_sellers": reports.top_sellers(sales, 10),
-        "revenue_by_state": reports.revenue_by_state(sales),
-        "review_distribution": reports.review_distribution(sales),
-        "mom_growth": reports.mom_growth(sales, dates),
-        "freight_ratio": reports.freight_ratio(sales, 100, 10),
+        "monthly_gmv": reports.monthly_gmv(fact, dates),
+        "top_categories": reports.top_categories(by_product, 10),
+        "top_sellers": reports.top_sellers(fact, stored["dim_sellers"], 10, key="seller_key"),
+        "revenue_by_state": reports.revenue_by_state(by_customer),
+        "review_distribution": reports.review_distribution(fact),
+        "mom_growth": reports.mom_growth(fact, dates),
+        "freight_ratio": reports.freight_ratio(by_product, 100, 10),
     }
 
 
@@ -115,6 +117,11 @@ def lake_star_load(raw: RawTables, out_dir: str) -> DataFrame:
     return _counts(spark, rows)
 
 
+def csv_star_load(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Build and store the natural-key star from headed CSV files ``{csv_dir}/{table}.csv``; rows per table."""
+    return lake_star_load(RawTables.load(spark, csv_dir, fmt="csv"), out_dir)
+
+
 def multiset_difference(a: DataFrame, b: DataFrame) -> int:
     """Rows in either side beyond the other, as multisets."""
     return a.exceptAll(b).count() + b.exceptAll(a).count()
@@ -127,7 +134,7 @@ def raw_csv_ingest(raw: RawTables, out_dir: str) -> DataFrame:
     for name, source in raw.as_dict().items():
         path = f"{out_dir.rstrip('/')}/{name}"
         files.write_csv(source, path)
-        back = files.read_csv(spark, path, RAW_TABLES[name], multiline=(name == "order_reviews"))
+        back = read_csv(spark, path, RAW_TABLES[name], multiline=name in TEXT_TABLES)
         rows.append((name, back.count(), multiset_difference(back, source)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, rows_differing bigint")
 
@@ -137,7 +144,7 @@ def review_csv_ingest(raw: RawTables, out_dir: str) -> DataFrame:
     spark = raw.customers.sparkSession
     path = f"{out_dir.rstrip('/')}/order_reviews"
     files.write_csv(raw.order_reviews, path)
-    return files.read_csv(spark, path, RAW_TABLES["order_reviews"], multiline=True)
+    return read_csv(spark, path, RAW_TABLES["order_reviews"], multiline=True)
 
 
 def order_event_publish(raw: RawTables, publish) -> DataFrame:
@@ -147,7 +154,8 @@ def order_event_publish(raw: RawTables, publish) -> DataFrame:
     :func:`souk.sources.topic.publish_kafka` or ``publish_files``.  Returns the
     published (order_id, value) rows.
     """
-    encoded = encode_events(order_events(raw))
+    checkpoint_root(raw.market_orders.sparkSession)
+    encoded = encode_events(order_events(raw)).checkpoint()
     publish(encoded)
     return encoded
 

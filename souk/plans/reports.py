@@ -66,11 +66,15 @@ def top_categories(sales: DataFrame, k: int = 10) -> DataFrame:
             .select(_category(), "total_orders", "total_revenue", "avg_review_score"))
 
 
-def top_sellers(sales: DataFrame, k: int = 10) -> DataFrame:
-    """The k sellers (id, city, state rows) with the highest item revenue."""
+def top_sellers(items: DataFrame, sellers: DataFrame, k: int = 10, key: str = "seller_id") -> DataFrame:
+    """The k sellers (id, city, state rows) with the highest item revenue.
+
+    Items are summed up by ``key`` before they meet the sellers, so a seller
+    with a large share of all items never gathers them in one task.
+    """
     keys = ["seller_id", "seller_city", "seller_state"]
-    g = sales.groupBy(*keys).agg(F.count_distinct("order_id").alias("total_orders"),
-                                 F.sum("price").alias("_gmv"))
+    g = items.groupBy(key).agg(F.count_distinct("order_id").alias("total_orders"),
+                               F.sum("price").alias("_gmv")).join(sellers, key)
     out = g.select(*keys, "total_orders", money_out(F.col("_gmv")).alias("total_revenue"))
     return out.orderBy(F.col("total_revenue").desc_nulls_first(),
                        *[F.col(c).asc_nulls_first() for c in keys]).limit(k)
@@ -174,22 +178,22 @@ def top_categories_brief(fact: DataFrame, products: DataFrame, k: int = 5) -> Da
 def yoy_monthly_growth(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """Monthly GMV against the same month a year earlier."""
     g = with_dates(sales, dates).groupBy("year", "month").agg(F.sum("price").alias("_gmv"))
-    prior = g.select((F.col("year") + 1).alias("year"), "month", F.col("_gmv").alias("_prior"))
-    # Both sides hold one row per month present; the join is on aggregated rows.
-    out = g.join(prior, ["year", "month"], "left")
+    # One row per month present: the window looks twelve months back in the short series.
+    year_ago = Window.orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
+    out = g.withColumn("_prior", F.first("_gmv").over(year_ago))
     return out.select("year", "month", money_out(F.col("_gmv")).alias("gmv"),
                       money_out(F.col("_prior")).alias("prior_gmv"),
                       growth_pct(F.col("_gmv"), F.col("_prior")).alias("yoy_growth_pct")
                       ).orderBy("year", "month")
 
 
-def seller_review_scores(sales: DataFrame) -> DataFrame:
+def seller_review_scores(items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Items, reviewed items, item-weighted mean review and revenue per seller row."""
     keys = ["seller_id", "seller_city", "seller_state"]
-    g = sales.groupBy(*keys).agg(F.count(F.lit(1)).alias("items"),
-                                 F.count("review_score").alias("reviewed_items"),
-                                 F.avg("review_score").alias("_score"),
-                                 F.sum("price").alias("_gmv"))
+    g = items.groupBy("seller_id").agg(F.count(F.lit(1)).alias("items"),
+                                       F.count("review_score").alias("reviewed_items"),
+                                       F.avg("review_score").alias("_score"),
+                                       F.sum("price").alias("_gmv")).join(sellers, "seller_id")
     return g.select(*keys, "items", "reviewed_items",
                     F.round("_score", 2).alias("avg_review_score"),
                     money_out(F.col("_gmv")).alias("total_revenue"))

@@ -200,32 +200,21 @@ SALES_COLUMNS = ["order_id", "order_item_id", "customer_id", "customer_city", "c
                  "date_key", *FACT_MEASURES]
 
 
-def sales_view(raw: RawTables, with_payments: bool = True, with_reviews: bool = True) -> DataFrame:
+def sales_view(raw: RawTables, with_payments: bool = True, with_reviews: bool = True,
+               with_sellers: bool = True) -> DataFrame:
     """The keyed fact joined back to its three dimensions, built from the raw tables.
 
     Joining the keyed fact to a dimension on its surrogate key yields, per
     fact row, exactly the dimension row the key was taken from.  So the same
     rows come from inner-joining the items to the distinct dimensions on the
     natural ids, without numbering the dimensions first.  Reports read this
-    view; :func:`sales_view_from_star` gives the same view over a stored star.
+    view.  Without sellers it keeps the items' seller ids, known or not, for
+    reports that sum up by seller before they join the sellers.
     """
     # Customers meet the orders first, so the items are shuffled by order only.
     orders = _orders(raw).join(dim_customers(raw), "customer_id")
     base = _items_with_orders(raw, with_payments, with_reviews, orders=orders)
-    out = (base.join(dim_products(raw).select("product_id", "category_name"), "product_id")
-           .join(dim_sellers(raw), "seller_id"))
-    return out.select(*SALES_COLUMNS)
-
-
-def sales_view_from_star(fact: DataFrame, customers: DataFrame, products: DataFrame,
-                         sellers: DataFrame) -> DataFrame:
-    """The sales view over a stored surrogate-key star."""
-    out = (fact.join(customers, "customer_key")
-           .join(products.select("product_key", "product_id", "category_name"), "product_key")
-           .join(sellers, "seller_key"))
-    return out.select(*SALES_COLUMNS)
-
-
-def natural_sales(raw: RawTables) -> DataFrame:
-    """The natural-key fact (orphan products and sellers kept)."""
-    return fact_order_items_natural(raw)
+    out = base.join(dim_products(raw).select("product_id", "category_name"), "product_id")
+    if not with_sellers:
+        return out.select(*[c for c in SALES_COLUMNS if c not in ("seller_city", "seller_state")])
+    return out.join(dim_sellers(raw), "seller_id").select(*SALES_COLUMNS)

@@ -15,14 +15,53 @@ from pyspark.sql import functions as F
 from souk.schemas import ORDER_MESSAGES, RAW_TABLES, struct_of
 
 
+# CSV options that keep text exactly: quotes doubled, padding kept, null
+# written as an empty field and an empty string as "".
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "nullValue": "",
+    "emptyValue": '""',
+}
+# What an empty string is read as before it becomes one again: the reader can't
+# tell an empty string from a null otherwise.
+_EMPTY = "\u0001empty\u0001"
+# Tables with free text, which may hold line breaks.
+TEXT_TABLES = {"customers", "sellers", "products", "category_names", "order_reviews"}
+
+
 def typed(df: DataFrame, columns) -> DataFrame:
     """Select ``columns`` [(name, type)] from ``df`` by name, cast to the declared types."""
     return df.select(*[F.col(f"`{name}`").cast(dtype).alias(name) for name, dtype in columns])
 
 
+def read_csv(spark: SparkSession, path: str, columns, multiline: bool = False) -> DataFrame:
+    """Read headed CSV by header name and cast to declared [(name, type)] columns.
+
+    Values are read as text, then selected and cast by name: a declared CSV
+    schema would be applied by position.  ``multiline`` allows quoted line
+    breaks; such files cannot be split across tasks, so use it only where
+    fields hold line breaks.  An empty string (``""`` in the file) stays apart
+    from a null (nothing between the commas).
+    """
+    reader = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+              .option("emptyValue", _EMPTY))
+    if multiline:
+        reader = reader.option("multiLine", "true")
+    rows = reader.csv(path)
+    kept = {c: F.when(F.col(f"`{c}`") == _EMPTY, "").otherwise(F.col(f"`{c}`")) for c in rows.columns}
+    return typed(rows.select(*[value.alias(c) for c, value in kept.items()]), columns)
+
+
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table stored as ``{root}/{name}.{fmt}``, typed by name."""
+    """One raw table stored as ``{root}/{name}.{fmt}``, typed by name; CSV files have a header."""
     columns = RAW_TABLES[name] if name in RAW_TABLES else ORDER_MESSAGES
+    if fmt == "csv":
+        return read_csv(spark, f"{root.rstrip('/')}/{name}.csv", columns, multiline=name in TEXT_TABLES)
     return typed(spark.read.format(fmt).load(f"{root.rstrip('/')}/{name}.{fmt}"), columns)
 
 

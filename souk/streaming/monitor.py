@@ -24,6 +24,7 @@ a fresh checkpoint recounts from the start, an existing one resumes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,7 @@ from souk.functions import codec
 from souk.functions.money import mean_money, money_out
 from souk.plans.orders import HIGH_VALUE, is_high_value, summary_columns
 from souk.operators.sequence import running_totals
+from souk.session import path_exists
 from souk.sources.raw import messages_schema
 
 ARRIVAL = ["broker_time", "msg_partition", "msg_offset"]
@@ -40,6 +42,11 @@ MESSAGE_COLUMNS = ["msg_partition", "msg_offset", "broker_time"]
 EVENT_FIELDS = codec.DECODED_FIELDS
 
 
+# What one trigger takes at most, so that a long backlog is worked off in steps.
+TRIGGER_BYTES = 4 << 30
+TRIGGER_MESSAGES = 20_000_000
+
+
 # ------------------------------------------------------------------ sources
 
 def message_stream(spark: SparkSession, path: str, glob: str | None = None,
@@ -50,6 +57,8 @@ def message_stream(spark: SparkSession, path: str, glob: str | None = None,
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(TRIGGER_BYTES))
     return reader.parquet(path)
 
 
@@ -58,10 +67,11 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
     """A stream of order messages from a Kafka topic, from the earliest offset by default."""
     df = (spark.readStream.format("kafka")
           .option("kafka.bootstrap.servers", bootstrap_servers)
-          .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+          .option("subscribe", topic).option("startingOffsets", starting_offsets)
+          .option("maxOffsetsPerTrigger", str(TRIGGER_MESSAGES)).load())
     return df.select(F.col("partition").cast("int").alias("msg_partition"),
                      F.col("offset").cast("long").alias("msg_offset"),
-                     F.col("timestamp").cast("timestamp_ntz").alias("broker_time"), "value")
+                     _wall_clock(F.col("timestamp")).alias("broker_time"), "value")
 
 
 def table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,11 +124,16 @@ def _run(query_writer, checkpoint: str):
     return q
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def run_folder(spark: SparkSession, out: str, checkpoint: str) -> str:
+    """The folder below ``out`` for the run that ``checkpoint`` belongs to.
+
+    The run's id is stored with the checkpoint: a resumed run goes on in its own
+    folder, and a fresh checkpoint starts an empty one, whatever ``out`` holds.
+    """
+    place = f"{checkpoint.rstrip('/')}/run_id"
+    if not path_exists(spark, place):
+        spark.createDataFrame([(uuid.uuid4().hex,)], "value string").write.text(place)
+    return f"{out.rstrip('/')}/run-{spark.read.text(place).first()[0]}"
 
 
 def append_to_files(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -135,7 +150,7 @@ def aggregate_to_table(stream_agg: DataFrame, out: str, checkpoint: str) -> None
 
 def latest_result(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The result of the last trigger written by :func:`aggregate_to_table`."""
-    if not _exists(spark, out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
     df = spark.read.parquet(out)
     last = df.agg(F.max("batch_id")).first()[0]
@@ -151,7 +166,7 @@ def upsert_log(stream_agg: DataFrame, out: str, checkpoint: str) -> None:
 
 def read_upserted(spark: SparkSession, out: str, key: list[str], schema: str) -> DataFrame:
     """The keyed table an upsert log describes: the row of the latest batch per key."""
-    if not _exists(spark, out):
+    if not path_exists(spark, out):
         return spark.createDataFrame([], schema)
     log = spark.read.parquet(out)
     cols = [c for c in log.columns if c != "batch_id"]
@@ -185,6 +200,7 @@ def summary_from_totals(totals: DataFrame) -> DataFrame:
 def stream_summary(messages: DataFrame, out: str, checkpoint: str,
                    threshold=HIGH_VALUE) -> DataFrame:
     """Running orders, GMV and high-value count; returns the final summary row."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     spark = messages.sparkSession
     aggregate_to_table(_summary_agg(accepted_stream(messages), threshold), out, checkpoint)
     return summary_from_totals(latest_result(spark, out, "n bigint, gmv decimal(28,2), high bigint"))
@@ -193,6 +209,7 @@ def stream_summary(messages: DataFrame, out: str, checkpoint: str,
 def stream_status_totals(messages: DataFrame, out: str, checkpoint: str,
                          threshold=HIGH_VALUE) -> DataFrame:
     """Running orders, GMV and high-value count per order status."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     spark = messages.sparkSession
     agg = accepted_stream(messages).groupBy("order_status").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("gmv"),
@@ -205,6 +222,7 @@ def stream_status_totals(messages: DataFrame, out: str, checkpoint: str,
 
 def stream_daily_gmv(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Orders and GMV per purchase day; late messages count in their purchase day."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     spark = messages.sparkSession
     agg = accepted_stream(messages).groupBy(
         F.to_date("order_purchase_timestamp").alias("purchase_date")).agg(
@@ -217,12 +235,14 @@ def stream_daily_gmv(messages: DataFrame, out: str, checkpoint: str) -> DataFram
 def stream_high_value_alerts(messages: DataFrame, out: str, checkpoint: str,
                              threshold=HIGH_VALUE) -> DataFrame:
     """One alert row per accepted high-value message, emitted once."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     append_to_files(alerts_of(accepted_stream(messages), threshold), out, checkpoint)
     return messages.sparkSession.read.parquet(out)
 
 
 def stream_rejects(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Quarantine of undecodable messages and messages with an unusable price."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     append_to_files(codec.rejects(messages), out, checkpoint)
     return messages.sparkSession.read.parquet(out)
 
@@ -230,6 +250,7 @@ def stream_rejects(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
 def stream_late_messages(messages: DataFrame, out: str, checkpoint: str,
                          lateness_seconds: int = 3600) -> DataFrame:
     """Accepted messages that reached the broker more than ``lateness_seconds`` after purchase."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     append_to_files(late_of(accepted_stream(messages), lateness_seconds), out, checkpoint)
     return messages.sparkSession.read.parquet(out)
 
@@ -239,6 +260,7 @@ EVENT_SINK_COLUMNS = MESSAGE_COLUMNS + EVENT_FIELDS
 
 def stream_event_sink(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Land accepted events in a table and rejects apart, exactly once across restarts."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     spark = messages.sparkSession
     append_to_files(accepted_stream(messages).select(*EVENT_SINK_COLUMNS),
                     f"{out}/events", f"{checkpoint}/events")
@@ -267,6 +289,7 @@ def _per_order(messages: DataFrame, pick) -> DataFrame:
 
 def stream_latest_order_state(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Upsert each order's last message in arrival order into a table keyed by order id."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     upsert_log(_per_order(messages, F.max_by), out, checkpoint)
     return read_upserted(messages.sparkSession, out, ["order_id"], STATE_SCHEMA)
 
@@ -274,6 +297,7 @@ def stream_latest_order_state(messages: DataFrame, out: str, checkpoint: str) ->
 def stream_dedup_summary(messages: DataFrame, out: str, checkpoint: str,
                          threshold=HIGH_VALUE) -> DataFrame:
     """Summary counting only each order's first accepted message in arrival order."""
+    out = run_folder(messages.sparkSession, out, checkpoint)
     upsert_log(_per_order(messages, F.min_by), out, checkpoint)
     first = read_upserted(messages.sparkSession, out, ["order_id"], STATE_SCHEMA)
     return summary_from_totals(_summary_agg(first, threshold))
@@ -295,6 +319,7 @@ def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
     The watermark trails the latest purchase time seen by ``watermark``; a
     message for a window that closed before it arrived is not counted.
     """
+    out = run_folder(messages.sparkSession, out, checkpoint)
     # Event time must be a zoned timestamp: read the wall-clock purchase time as
     # UTC, so windows and the watermark never depend on the session zone.
     acc = (accepted_stream(messages).where(F.col("order_purchase_timestamp").isNotNull())
@@ -331,7 +356,7 @@ TOTALS_SCHEMA = "n bigint, gmv decimal(28,2), high bigint"
 def _carried_totals(spark: SparkSession, outputs: MonitorOutputs, batch_id: int) -> tuple:
     """Totals after the last trigger before ``batch_id`` (zeros on the first)."""
     path = outputs.path("totals")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return 0, None, 0
     t = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
     row = t.orderBy(F.col("batch_id").desc()).limit(1).first()
@@ -387,7 +412,7 @@ def monitor_batch(outputs: MonitorOutputs, n: int = 1000, threshold=HIGH_VALUE):
 def run_monitor(messages: DataFrame, out: str, checkpoint: str, n: int = 1000,
                 threshold=HIGH_VALUE) -> MonitorOutputs:
     """Consume the stream until drained: rejects, alerts, milestones and totals."""
-    outputs = MonitorOutputs(out)
+    outputs = MonitorOutputs(run_folder(messages.sparkSession, out, checkpoint))
     _run(messages.writeStream.foreachBatch(monitor_batch(outputs, n, threshold)), checkpoint)
     return outputs
 
@@ -395,14 +420,14 @@ def run_monitor(messages: DataFrame, out: str, checkpoint: str, n: int = 1000,
 def monitor_summary(spark: SparkSession, outputs: MonitorOutputs) -> DataFrame:
     """The final summary from the totals of the monitor's last trigger."""
     path = outputs.path("totals")
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return summary_from_totals(spark.createDataFrame([], TOTALS_SCHEMA))
     return summary_from_totals(latest_result(spark, path, TOTALS_SCHEMA))
 
 
 def monitor_table(spark: SparkSession, outputs: MonitorOutputs, name: str, schema: str) -> DataFrame:
     path = outputs.path(name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch_id")
 

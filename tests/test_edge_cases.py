@@ -20,6 +20,7 @@ from decimal import Decimal
 import pytest
 
 from souk import jobs
+from souk.functions import codec
 from souk.schemas import RAW_TABLES, struct_of
 from souk.session import new_work_dir
 
@@ -158,3 +159,13 @@ def test_date_dimension_weekday_numbering(spark, tiny):
     assert (sunday_one[day].date_key, sunday_one[day].weekday, sunday_one[day].weekday_name) == (
         20180110, 4, "Wednesday")
     assert monday_zero[day].weekday == 2
+
+
+def test_decoder_takes_exactly_one_json_object(spark):
+    # Deliberately broken and odd message texts, made up for the test.
+    good = ['{"total_price":5}', '{"total_price":5}\n', ' {"total_price":5}\t ', '{"a":"}","total_price":5}']
+    bad = ['{"total_price":5}{"x":1}', '{"total_price":5} junk}', '{"total_price":5},{"x":1}', '[{"total_price":5}]', '5', '', '{"total_price":5']
+    rows = [(0, n, text.encode()) for n, text in enumerate(good + bad)]
+    messages = spark.createDataFrame(rows, "msg_partition int, msg_offset long, value binary")
+    rejected = {r.msg_offset for r in codec.decode_messages(messages).where("rejected").collect()}
+    assert rejected == set(range(len(good), len(good) + len(bad)))

@@ -9,7 +9,9 @@ from souk import jobs
 from souk.plans import loads, quality
 from souk.session import new_work_dir
 from souk.sources import warehouse
-from souk.sources.raw import RawTables
+from souk.sources.files import write_csv
+from souk.sources.raw import RawTables, read_csv
+from souk.streaming import monitor
 
 from .conftest import data_dir
 
@@ -76,12 +78,42 @@ def test_review_text_survives_multiline_csv(spark):
     assert back.where(F.col("review_comment_message").contains("\n")).count() > 0
 
 
+def test_csv_tells_empty_strings_from_nulls_and_keeps_line_breaks(spark):
+    path = new_work_dir(spark, "test-csv")
+    rows = [(1, ""), (2, None), (3, 'say "hi",\nthen'), (4, " padded "), (5, '""')]  # made up for the test
+    write_csv(spark.createDataFrame(rows, "n int, text string"), path)
+    back = read_csv(spark, path, [("n", "int"), ("text", "string")], multiline=True)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_star_from_csv_equals_star_from_parquet(spark):
+    raw, root = RawTables.load(spark, data_dir("odd")), new_work_dir(spark, "test-csv-star")
+    for name, table in raw.as_dict().items():
+        write_csv(table, f"{root}/in/{name}.csv")
+    loads.csv_star_load(spark, f"{root}/in", f"{root}/star")
+    for name, want in loads.natural_star(raw).items():
+        assert _same(spark.read.parquet(f"{root}/star/{name}"), want), name
+
+
+def test_monitor_over_a_published_topic_agrees_with_the_order_summary(spark):
+    source, topic = data_dir("sf0.001"), new_work_dir(spark, "test-roundtrip")
+    received = jobs.order_topic_roundtrip(spark, source, topic_dir=topic)
+    assert _same(received.select(jobs.order_events(spark, source).columns), jobs.order_events(spark, source))
+    root = new_work_dir(spark, "test-roundtrip-monitor")
+    for _ in range(2):  # a fresh checkpoint counts from the start although the results folder is in use
+        checkpoint = new_work_dir(spark, "test-roundtrip-checkpoint")
+        outputs = monitor.run_monitor(monitor.message_stream(spark, topic), root, checkpoint)
+        assert monitor.monitor_summary(spark, outputs).collect() == jobs.order_summary(spark, source).collect()
+
+
 def test_published_topic_holds_one_message_per_order_with_items(spark):
     source = data_dir("sf0.001")
     topic = new_work_dir(spark, "test-topic")
     published = jobs.order_event_publish(spark, source, topic_dir=topic)
     stored = spark.read.parquet(topic)
-    assert stored.columns == ["value"]
+    places = sorted((r.msg_partition, r.msg_offset) for r in stored.collect())
+    counts = [sum(p == k for p, _ in places) for k in range(3)]
+    assert places == [(p, n) for p in range(3) for n in range(counts[p])]
     assert stored.count() == published.count() == jobs.order_events(spark, source).count()
     assert _same(stored.select(F.col("value").cast("string")),
                  published.select(F.col("value").cast("string")))

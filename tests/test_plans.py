@@ -79,9 +79,9 @@ SKEW_PROBE = {
 }
 
 
-def test_hot_seller_and_product_joins_are_split_without_changing_the_answer(spark):
-    """Thresholds shrunk so the small tables look like large skewed ones: the joins on the
-    hot seller and the hot product must both be split, and the report stay the same."""
+def test_hot_product_join_is_split_and_sellers_join_summed_items(spark):
+    """Thresholds shrunk so the small tables look like large skewed ones: the join on the hot
+    product must be split, the hot seller's items summed before their join, the report stay the same."""
     source = data_dir("sf0.01")
     want = jobs.top_sellers(spark, source).collect()
     before = {k: spark.conf.get(k, None) for k in SKEW_PROBE}
@@ -99,5 +99,8 @@ def test_hot_seller_and_product_joins_are_split_without_changing_the_answer(spar
                 spark.conf.set(k, v)
     assert got == want
     split = [line for line in plan.splitlines() if "SortMergeJoin(skew=true)" in line]
-    assert any("seller_id" in line for line in split), plan
     assert any("product_id" in line for line in split), plan
+    logical = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(logical) if "Join Inner, (seller_id" in line)
+    below = next(line for line in logical[at + 1:] if not re.search(r"Project|Filter", line))
+    assert "Aggregate [seller_id" in below, below
