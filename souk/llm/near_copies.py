@@ -7,11 +7,11 @@ the next bits (the mantissa) of such a minimum, in 16 bits.  Registers of one
 bucket are joined into bands; documents that share a band are candidates.
 
 Candidates are never paired with each other all to all.  Documents with equal
-sets count as one.  In each round every group that shares a band picks two
-members by chance as pivots, and the others are compared with these only:
-first by the share of equal registers, corrected for chance collisions, then
-by the full sets.  Rounds go on between documents not yet in one component
-until a round finds no further link.
+sets count as one.  In each round every group that shares a band picks a few
+members of different components by chance as pivots, and the others are
+compared with these only: first by the share of equal registers, corrected for
+chance collisions, then by the full sets.  Rounds go on between documents not
+yet in one component until a round finds no further link.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ MIN_PERCENT = 75
 BUCKETS = 4
 PERMUTATIONS = 32
 BAND_REGISTERS = 4
+PIVOTS = 8  # of each group in each round
 MANTISSA_BITS = 10
 # A pair is compared in full unless its estimate is below this.  The estimate's
 # standard error is about 0.04 for long texts; short texts are always compared.
@@ -181,7 +182,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
     members = banded.join(shared, "band", "left_semi").distinct().checkpoint()
     involved = members.select("doc_id").distinct().checkpoint()
-    sketched = firsts.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch")
+    sketched = firsts.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch").checkpoint()
     texts = (docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
              .join(few(involved), "doc_id", "left_semi").checkpoint())
 
@@ -192,9 +193,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             members.join(labels, members["doc_id"] == labels["node"], "left")
             .select("doc_id", "band", F.coalesce("component", "doc_id").alias("component")))
         chance: Column = F.struct(F.xxhash64("doc_id", "band", F.lit(turn)), "doc_id", "component")
-        pivots = (labelled.groupBy("band").agg(F.min(chance).alias("low"), F.max(chance).alias("high"),
-                                               F.min("component").alias("least"), F.max("component").alias("most"))
-                  .where("least < most").select("band", F.explode(F.array("low", "high")).alias("pivot")))
+        share = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(PIVOTS))
+        pivots = labelled.groupBy("band", share.alias("share")).agg(F.min(chance).alias("pivot"))
         met = labelled.join(pivots, "band").where(F.col("component") != F.col("pivot.component"))
         pairs = met.select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct()
         if tested is not None:
