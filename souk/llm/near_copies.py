@@ -192,7 +192,8 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         labelled = members.withColumn("component", F.col("doc_id")) if labels is None else (
             members.join(labels, members["doc_id"] == labels["node"], "left")
             .select("doc_id", "band", F.coalesce("component", "doc_id").alias("component")))
-        chance: Column = F.struct(F.xxhash64("doc_id", "band", F.lit(turn)), "doc_id", "component")
+        # The order doesn't depend on the band: the bands of a large group then agree on its pivots.
+        chance: Column = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
         share = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(PIVOTS))
         pivots = labelled.groupBy("band", share.alias("share")).agg(F.min(chance).alias("pivot"))
         met = labelled.join(pivots, "band").where(F.col("component") != F.col("pivot.component"))
