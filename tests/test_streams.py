@@ -304,6 +304,7 @@ def test_event_sink_lands_each_message_once_across_a_restart(spark):
     events = monitor.stream_event_sink(monitor.message_stream(spark, topic), out, checkpoint)
     got = sorted((r.msg_partition, r.msg_offset) for r in events.collect())
     assert got == sorted((r["msg_partition"], r["msg_offset"]) for r in brute.accepted(source))
-    rejects = spark.read.parquet(f"{out}/rejects").collect()
+    run = monitor.run_folder(spark, out, checkpoint)  # where the resumed run keeps its results
+    rejects = spark.read.parquet(f"{run}/rejects").collect()
     assert len(rejects) == sum(1 for m in brute.messages(source)
                                if brute.decode(m["value"])[1] is not None)
