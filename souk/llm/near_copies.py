@@ -7,11 +7,14 @@ the next bits (the mantissa) of such a minimum, in 16 bits.  Registers of one
 bucket are joined into bands; documents that share a band are candidates.
 
 Candidates are never paired with each other all to all.  Documents with equal
-sets count as one.  In each round every group that shares a band picks a few
-members of different components by chance as pivots, and the others are
+sets count as one.  In each of two rounds every group that shares a band picks a
+few members of different components by chance as pivots, and the others are
 compared with these only: first by the share of equal registers, corrected for
-chance collisions, then by the full sets.  Rounds go on between documents not
-yet in one component until a round finds no further link.
+chance collisions, then by the full sets.
+
+Pivots join most of a group cheaply but don't meet every candidate.  So the
+documents that still share a band with another component then go through an
+exact search, which misses no pair of them that is near enough.
 """
 
 from __future__ import annotations
@@ -164,6 +167,53 @@ def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+def _shingle_rows(texts: DataFrame) -> DataFrame:
+    """A row for each distinct shingle of each of ``texts`` (doc_id, component, text_key, text)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(3))
+            for first, last in slices(offsets):
+                hashes, counts = shingle_sets(data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
+                owner = pa.array(np.repeat(np.arange(first, last), counts))
+                yield pa.RecordBatch.from_arrays(
+                    [*[batch.column(k).take(owner) for k in range(3)], pa.array(np.repeat(counts, counts)), pa.array(hashes.view(np.int64))],
+                    ["doc_id", "component", "text_key", "n_shingles", "shingle"])
+
+    return texts.mapInArrow(run, "doc_id long, component long, text_key long, n_shingles long, shingle long")
+
+
+def _near_across(texts: DataFrame) -> DataFrame:
+    """Every pair of ``texts`` (doc_id, component, text) in different components that may be near enough.
+
+    Put the shingles in one order for all texts.  Two sets that are near enough
+    then share a shingle among the first of each, up to the place after which
+    too few are left to reach MIN_PERCENT.  Shingles of one component only come
+    first, since they match nothing here, and the others follow by rarity: most
+    texts are ruled out by the former alone.
+    """
+    rows = _shingle_rows(texts.select("doc_id", "component", F.xxhash64("text").alias("text_key"), "text"))
+    mixed = (rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("shingle", "holders").checkpoint())
+    needed = F.ceil(F.col("n_shingles") * MIN_PERCENT / 100).cast("int")
+    held = (rows.join(few(mixed), "shingle").groupBy("doc_id", "component", "text_key", "n_shingles")
+            .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("held")).where(F.size("held") >= needed))
+    first = (held.select("doc_id", "component", "n_shingles", F.size("held").alias("n_held"),
+                         F.posexplode(F.slice("held", F.lit(1), F.size("held") - needed + 1)).alias("place", "item"))
+             .select("doc_id", "component", "n_shingles", F.col("item.shingle").alias("shingle"), (F.col("n_held") - F.col("place")).alias("left"))
+             .checkpoint())
+
+    # Members of a shingle's largest component meet only those outside it, never each other.
+    largest = first.groupBy("shingle").agg(F.mode("component").alias("largest"), F.min("component").alias("low"), F.max("component").alias("high"))
+    met = first.join(largest.where("low < high").select("shingle", "largest"), "shingle")
+    a, b = met.where("component <> largest").alias("a"), met.alias("b")
+    both = F.least("a.left", "b.left")  # the most that the two can share if this is their first common shingle
+    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
+                  & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component")))
+                  & (100 * both >= MIN_PERCENT * (F.col("a.n_shingles") + F.col("b.n_shingles") - both))).select(
+        F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of nearly equal documents that each document belongs to.
 
@@ -186,12 +236,18 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = (docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
              .join(few(involved), "doc_id", "left_semi").checkpoint())
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _linked(_with_both(pairs, texts, "text").select("a", "b", "text_a", "text_b")).checkpoint()
+
+    def in_components(labels: DataFrame | None) -> DataFrame:
+        if labels is None:
+            return members.withColumn("component", F.col("doc_id"))
+        return members.join(labels, members["doc_id"] == labels["node"], "left").select(
+            "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
+
     tested = links = labels = None
-    turn = 0
-    while True:
-        labelled = members.withColumn("component", F.col("doc_id")) if labels is None else (
-            members.join(labels, members["doc_id"] == labels["node"], "left")
-            .select("doc_id", "band", F.coalesce("component", "doc_id").alias("component")))
+    for turn in range(2):
+        labelled = in_components(labels)
         # The order doesn't depend on the band: the bands of a large group then agree on its pivots.
         chance: Column = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
         share = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(PIVOTS))
@@ -200,20 +256,22 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         pairs = met.select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
-        tested = pairs if tested is None else tested.union(pairs)
-        compared = _with_both(pairs, sketched, "n_shingles", "sketch").select(
+        compared = _with_both(pairs.checkpoint(), sketched, "n_shingles", "sketch").select(
             "a", "b", F.least("n_shingles_a", "n_shingles_b").alias("smaller"), "sketch_a", "sketch_b")
         near = _maybe_near(compared).checkpoint()
-        if turn == 0:  # one partner for each document joins most of a group; the next rounds see what is left
+        if turn == 0:  # one partner for each document joins most of a group; what follows sees what is left
             near = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
             tested = near
-        found = _linked(_with_both(near, texts, "text").select("a", "b", "text_a", "text_b")).checkpoint()
-        if found.isEmpty() and turn > 0:
-            break
+        found = linked(near)
         links = found if links is None else links.union(found)
         labels = components(links)
-        turn += 1
+
+    labelled = in_components(labels)
+    mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = labelled.join(mixed, "band", "left_semi").select("doc_id", "component").distinct()
+    found = linked(_near_across(texts.join(apart, "doc_id").select("doc_id", "component", "text").checkpoint()).checkpoint())
+    if not found.isEmpty():
+        labels = components(links.union(found))
 
     classes = sets.join(labels, sets["first_id"] == labels["node"], "left").select(
         F.col("set_key"), F.coalesce("component", "first_id").alias("set_component"))

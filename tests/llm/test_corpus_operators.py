@@ -80,6 +80,26 @@ def test_near_copies(docs, texts):
     assert {r.doc_id: r.component_id for r in near_copies.near_groups(docs).collect()} == plain.near_groups(texts)
 
 
+def _on_one_template(n_template: int, n_own: int, n_shared: int) -> dict:
+    """Texts that are just too different from each other, but for pairs that share a few more words."""
+    r = random.Random(5)
+    template = _sentence(r, n_template)
+    found = [f"{template} {_sentence(r, n_own)}" for _ in range(240)]
+    for _ in range(60):
+        start = f"{template} {_sentence(r, n_shared)}"
+        found += [f"{start} {_sentence(r, n_own - n_shared)}" for _ in range(2)]
+    r.shuffle(found)
+    return dict(enumerate(found))
+
+
+def test_near_copies_within_a_large_group_of_similar_texts(spark):
+    similar = _on_one_template(150, 26, 2)
+    want = plain.near_groups(similar)
+    assert 200 < len(set(want.values())) < 360
+    rows = near_copies.near_groups(spark.createDataFrame(list(similar.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == want
+
+
 def test_benchmark_overlap(spark, docs, texts):
     items = {1: texts[3][:200], 2: texts[22], 3: "word", 4: None, 5: "", 6: texts[3][:200]}
     table = spark.createDataFrame(list(items.items()), "item_id int, text string")
