@@ -100,6 +100,14 @@ def test_near_copies_within_a_large_group_of_similar_texts(spark):
     assert {r.doc_id: r.component_id for r in rows} == want
 
 
+def test_near_copies_of_short_texts_with_many_unlike_candidates(spark):
+    similar = _on_one_template(40, 7, 1)
+    want = plain.near_groups(similar)
+    assert 200 < len(set(want.values())) < 360
+    rows = near_copies.near_groups(spark.createDataFrame(list(similar.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == want
+
+
 def test_benchmark_overlap(spark, docs, texts):
     items = {1: texts[3][:200], 2: texts[22], 3: "word", 4: None, 5: "", 6: texts[3][:200]}
     table = spark.createDataFrame(list(items.items()), "item_id int, text string")
