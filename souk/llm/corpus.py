@@ -1,8 +1,8 @@
 """Entry functions over a stored corpus, each of (spark, source_dir).
 
 ``source_dir`` holds ``documents.parquet`` (doc_id, text), and for some
-functions ``benchmark.parquet`` (item_id, text) or ``labels.parquet`` (doc_id,
-quality, toxic).  Tokenizer files come from the folder in ``tokenizer_dir``,
+functions ``benchmark.parquet`` (item_id, text), ``labels.parquet`` (doc_id,
+quality, toxic) or ``embeddings.parquet`` (vec_id, embedding).  Tokenizer files come from the folder in ``tokenizer_dir``,
 which defaults to the environment variable TOKENIZER_DIR.
 """
 
@@ -13,10 +13,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.llm import benchmark_overlap, exact_copies, licenses, near_copies, packing, quality, repeats, token_files, tokens, toxicity
+from souk.llm import (
+    benchmark_overlap, exact_copies, licenses, near_copies, packing, quality, repeats, token_files, tokens, top_search, toxicity, whitening,
+)
 from souk.session import new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
+ASKED_IN = 50  # every so many vectors, one is searched with
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -82,3 +85,13 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         benchmark_overlap.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def top_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five vectors with the highest inner products for every 50th vector."""
+    return top_search.top_matches(_table(spark, source_dir, "embeddings"), F.col("vec_id") % ASKED_IN == 0)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector's coordinates along the 16 leading principal components, in standard deviations."""
+    return whitening.whiten(_table(spark, source_dir, "embeddings"))
