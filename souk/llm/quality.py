@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.labelled import Adam, examples, held_out, logistic
-from souk.llm.ragged import PLAIN_WORD, SpanHasher, TextWork, per_text, slices, text_bytes, word_spans
+from souk.llm.ragged import PLAIN_WORD, SpanHasher, TextWork, joined_bounds, per_text, slice_by_slice, text_bytes, word_spans
 
 EXAMPLES = 3000
 PREDICT_FROM = 0.3
@@ -123,7 +123,8 @@ def train(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> LineFiel
         n = line_features(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0].shape[1]
         share = (labels.sum() + 1) / (len(labels) + 2)
         return LineField(np.zeros(n), np.ones(n), np.zeros(n), np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
-    features, _, bounds = line_features(data, offsets)
+    features, _, bounds = zip(*slice_by_slice(line_features, data, offsets), strict=True)
+    features, bounds = np.concatenate(features), joined_bounds(bounds)
     middle, spread = features.mean(0), features.std(0) + 1e-6
     middle[-1], spread[-1] = 0, 1
     x, y = (features - middle) / spread, np.repeat(labels, np.diff(bounds))
@@ -135,7 +136,7 @@ def train(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> LineFiel
         good, pairs = marginals(x @ weights, bounds, links)
         steps.step([x.T @ (good - y) / len(x) + 1e-3 * weights, (pairs - seen) / len(x) + 1e-2 * links])
     field = LineField(middle, spread, weights, links)
-    odds = field.quality(data, offsets)
+    odds = np.concatenate(slice_by_slice(field.quality, data, offsets))
     curve = np.array([1.0, 0.0])
     steps = Adam([curve], 0.05)
     for _ in range(300):
@@ -169,8 +170,6 @@ def drop_poor(docs: DataFrame, labels: DataFrame, max_examples: int = EXAMPLES,
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        data, offsets = text_bytes(texts)
-        parts = [field.scores(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]) for a, b in slices(offsets)]
-        return pa.array(np.concatenate([np.zeros(0), *parts]))
+        return pa.array(np.concatenate([np.zeros(0), *slice_by_slice(field.scores, *text_bytes(texts))]))
 
     return docs.where(score(docs[text_col]) >= PREDICT_FROM)

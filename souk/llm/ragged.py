@@ -57,13 +57,18 @@ _powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
-        for k, base in enumerate((_BASE, _BASE_INVERSE)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.multiply.accumulate(steps)
-    return _powers[0], _powers[1]
+    """At least ``n`` powers of the base and of its inverse.  Only tables as long as a slice are kept."""
+    if len(_powers[0]) >= n:
+        return _powers[0], _powers[1]
+    size = max(n, SLICE_BYTES + (SLICE_BYTES >> 2))
+    tables = []
+    for base in (_BASE, _BASE_INVERSE):
+        steps = np.full(size, base, np.uint64)
+        steps[0] = 1
+        tables.append(np.multiply.accumulate(steps, out=steps))
+    if size > n:
+        _powers[:] = tables
+    return tables[0], tables[1]
 
 
 class SpanHasher:
@@ -141,6 +146,16 @@ def slices(offsets: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def slice_by_slice(work: Callable[[np.ndarray, np.ndarray], object], data: np.ndarray, offsets: np.ndarray) -> list:
+    """What ``work`` of (bytes, offsets) gives for each slice of the texts."""
+    return [work(data[offsets[a]: offsets[b]], offsets[a: b + 1] - offsets[a]) for a, b in slices(offsets)]
+
+
+def joined_bounds(parts: list[np.ndarray]) -> np.ndarray:
+    """The bounds of all groups, from the bounds of each slice's groups."""
+    return counts_to_offsets(np.concatenate([np.zeros(0, np.int64), *map(np.diff, parts)]))
+
+
 TextWork = Callable[[np.ndarray, np.ndarray], dict[str, object]]
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.labelled import Adam, examples, held_out, logistic
-from souk.llm.ragged import PLAIN_WORD, SpanHasher, TextWork, counts_to_offsets, per_text, word_spans
+from souk.llm.ragged import PLAIN_WORD, SpanHasher, TextWork, counts_to_offsets, joined_bounds, per_text, slice_by_slice, word_spans
 
 EXAMPLES = 6000
 PREDICT_FROM = 0.5
@@ -58,9 +58,9 @@ def word_slots(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     start, stop, owner = word_spans(data, offsets, PLAIN_WORD)
     hasher = SpanHasher(data)
     parts = [hasher.spans(start, stop)] + [hasher.spans(start, np.minimum(stop, start + n)) + np.uint64(n) for n in PREFIX_BYTES]
-    found = np.stack([1 + (p & np.uint64(_SLOTS - 1)).astype(np.int64) for p in parts], 1)
+    found = np.stack([1 + (p & np.uint64(_SLOTS - 1)).astype(np.int32) for p in parts], 1)
     bounds = counts_to_offsets(np.bincount(owner, minlength=len(offsets) - 1) + _PAD)
-    slots = np.zeros((bounds[-1], len(parts)), np.int64)
+    slots = np.zeros((bounds[-1], len(parts)), np.int32)
     slots[np.arange(len(owner)) + owner * _PAD] = found
     return slots, bounds
 
@@ -96,13 +96,12 @@ class WordNetwork:
 
 def _first_table(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Small random vectors whose first number tells how much more often a slot occurs in toxic texts."""
-    owner = np.repeat(np.arange(len(labels)), np.diff(bounds))
-    size = _SLOTS + 1
-    seen = np.sort((owner[:, None] * size + slots).ravel())
-    seen = seen[np.append(True, seen[1:] != seen[:-1])]
-    toxic = labels[seen // size]
-    share, slot = labels.mean(), seen % size
-    uses, bad = np.bincount(slot, minlength=size), np.bincount(slot, toxic, minlength=size)
+    size, share = _SLOTS + 1, labels.mean()
+    uses, bad = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    for label, start, stop in zip(labels, bounds, bounds[1:], strict=False):
+        seen = np.unique(slots[start: stop])
+        uses[seen] += 1
+        bad[seen] += label
     table = random.normal(0, 0.02, (size, _SIZE)).astype(np.float32)
     table[:, 0] = np.log((bad + 10 * share) / (uses * share + 10 * share))
     table[0] = 0
@@ -112,7 +111,11 @@ def _first_table(slots: np.ndarray, bounds: np.ndarray, labels: np.ndarray, rand
 def train(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> WordNetwork:
     """Fit the network with stochastic gradient steps over batches of texts."""
     random = np.random.default_rng(7)
-    slots, bounds = word_slots(data, offsets)
+    if not len(labels):  # nothing to learn from: every text scores alike
+        data, offsets, labels = np.zeros(0, np.uint8), np.zeros(2, np.int64), np.zeros(1, np.int64)
+    parts, bounds = zip(*slice_by_slice(word_slots, data, offsets), strict=True)
+    slots, bounds = np.concatenate(parts), joined_bounds(bounds)
+    del parts
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     filters = [random.normal(0, 0.1, (w, _SIZE, FILTERS)).astype(np.float32) for w in WIDTHS]
     for f in filters:
@@ -152,8 +155,8 @@ def train(data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> WordNetw
                         np.add.at(table, column_of_slots[here[inside]], -0.5 * moved[inside])
             table[0] = 0
             steps.step([*gradients, np.append(pooled.T @ miss, miss.sum())])
-    odds = network.odds(data, offsets)
-    language = language_of(data, offsets)
+    odds = np.concatenate(slice_by_slice(network.odds, data, offsets))
+    language = np.concatenate(slice_by_slice(language_of, data, offsets))
     for k in range(LANGUAGES):
         mine = language == k
         network.thresholds[k] = _best_threshold(odds[mine], labels[mine]) if labels[mine].sum() >= 5 else _best_threshold(odds, labels)
