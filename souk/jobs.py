@@ -378,6 +378,29 @@ def review_answer_lag(spark, source_dir):
     return service.review_answer_lag(_raw(spark, source_dir))
 
 
+def products_bought_together(spark, source_dir):
+    from souk.plans import baskets
+    return baskets.products_bought_together(_raw(spark, source_dir))
+
+
+def customer_rfm_scores(spark, source_dir):
+    from souk.plans import persons
+    return persons.customer_rfm_scores(_raw(spark, source_dir))
+
+
+def late_delivery_risk(spark, source_dir, cut: str = "2018-01-01 00:00:00", model_dir: str | None = None):
+    """Score the orders bought since ``cut``; the trained model is stored in ``model_dir``."""
+    from souk.plans import delivery_risk
+    from souk.session import new_work_dir
+    return delivery_risk.late_delivery_risk(_raw(spark, source_dir), model_dir or new_work_dir(spark, "late-delivery-model"), cut)
+
+
+def topic_table_reconciliation(spark, source_dir):
+    from souk.plans import reconcile
+    accepted = codec.accepted(read_messages(spark, source_dir), keep=["msg_partition", "msg_offset", "broker_time"])
+    return reconcile.topic_table_reconciliation(order_plans.order_events(_raw(spark, source_dir)), reconcile.reported_orders(accepted))
+
+
 # ----------------------------------------------------------- stream jobs
 #
 # Each keeps its results and checkpoint in ``work_dir``, a new folder unless
