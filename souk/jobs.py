@@ -307,6 +307,13 @@ def warehouse_star_load(spark, source_dir, url: str | None = None,
     return loads.warehouse_star_load(_raw(spark, source_dir), url, properties)
 
 
+def warehouse_star_refresh(spark, source_dir, url: str | None = None, properties: dict[str, str] | None = None):
+    """Bring the star that a load stored up to date with all rows of ``source_dir``; stored keys stay."""
+    from souk.plans import refresh
+    url, properties = _database(spark, url, properties)
+    return refresh.refresh_star(spark, _raw(spark, source_dir), url, properties)
+
+
 def warehouse_report_suite(spark, source_dir, url: str | None = None,
                            properties: dict[str, str] | None = None):
     """Load the keyed star into the database, then run and save the seven reports on it."""
@@ -352,8 +359,9 @@ def order_topic_roundtrip(spark, source_dir, topic_dir: str | None = None, n: in
     topic_dir = topic_dir or new_work_dir(spark, "topic")
     order_event_publish(spark, source_dir, topic_dir)
     out, cp = _stream_dirs(spark, "roundtrip")
-    monitor.run_monitor(monitor.message_stream(spark, topic_dir), out, cp, n, threshold)
-    return codec.accepted(spark.read.parquet(topic_dir), keep=monitor.MESSAGE_COLUMNS)
+    topic = monitor.message_stream(spark, topic_dir)
+    monitor.run_monitor(topic, f"{out}/monitor", f"{cp}/monitor", n, threshold)
+    return monitor.stream_event_sink(topic, f"{out}/received", f"{cp}/received")
 
 
 # --------------------------------------------------------- service reports
@@ -471,11 +479,13 @@ def stream_dedup_summary(spark, source_dir, threshold="500.00", work_dir: str |
     return monitor.stream_dedup_summary(_messages(spark, source_dir), out, cp, threshold)
 
 
-def stream_windowed_gmv_watermark(spark, source_dir, window: str = "1 hour",
-                                  watermark: str = "1 hour", work_dir: str | None = None):
+def stream_windowed_gmv_watermark(spark, source_dir, window: str = "1 hour", watermark: str = "1 hour", step: str = "60 days"):
+    """Hourly GMV with the topic delivered in steps of broker time, so that late messages meet a watermark."""
+    from souk.session import new_work_dir
     from souk.streaming import monitor
-    out, cp = _stream_dirs(spark, "stream-windows", work_dir)
-    return monitor.stream_windowed_gmv(_messages(spark, source_dir), out, cp, window, watermark)
+    out, cp = _stream_dirs(spark, "stream-windows")
+    messages = monitor.in_order_of_arrival(spark, read_messages(spark, source_dir), new_work_dir(spark, "ordered-topic"), step)
+    return monitor.stream_windowed_gmv(messages, out, cp, window, watermark)
 
 
 def order_stream_monitor(spark, source_dir, n: int = 1000, threshold="500.00", work_dir: str | None = None):

@@ -79,6 +79,21 @@ def table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return message_stream(spark, source_dir, glob="order_messages.parquet")
 
 
+def in_order_of_arrival(spark: SparkSession, messages: DataFrame, topic_dir: str, step: str = "60 days") -> DataFrame:
+    """A stream that delivers stored messages as they once arrived: each trigger takes one ``step`` of broker time.
+
+    The messages are copied to ``topic_dir`` step by step.  What a trigger holds
+    depends on broker times only, never on how the stored files are laid out.  Spark
+    drops late rows by the watermark that the trigger before last left, so an empty
+    trigger follows each step: the next one then meets the watermark of all before.
+    """
+    part = F.window("broker_time", step)["start"]
+    for n, row in enumerate(messages.select(part.alias("start")).distinct().orderBy("start").collect()):
+        messages.where(part == F.lit(row["start"])).coalesce(1).write.parquet(f"{topic_dir}/step={2 * n:06d}")
+        messages.limit(0).coalesce(1).write.parquet(f"{topic_dir}/step={2 * n + 1:06d}")
+    return message_stream(spark, f"{topic_dir}/step=*", max_files_per_trigger=1)
+
+
 def accepted_stream(messages: DataFrame) -> DataFrame:
     """Accepted messages with their position, broker time and decoded fields."""
     return codec.accepted(messages, keep=MESSAGE_COLUMNS)
@@ -316,8 +331,9 @@ def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
                         window: str = "1 hour", watermark: str = "1 hour") -> DataFrame:
     """Hourly GMV windows on purchase time; messages later than the watermark are dropped.
 
-    The watermark trails the latest purchase time seen by ``watermark``; a
-    message for a window that closed before it arrived is not counted.
+    The watermark trails the latest purchase time seen by ``watermark``.  It moves
+    after each trigger.  Within one trigger nothing is late, so a backlog has to be
+    delivered in steps (:func:`in_order_of_arrival`).
     """
     out = run_folder(messages.sparkSession, out, checkpoint)
     # Event time must be a zoned timestamp: read the wall-clock purchase time as
@@ -432,4 +448,28 @@ def monitor_table(spark: SparkSession, outputs: MonitorOutputs, name: str, schem
     return spark.read.parquet(path).drop("batch_id")
 
 
+RUN_SCHEMA = "run int, new_accepted bigint, new_rejected bigint, total_orders bigint, total_gmv double, high_value bigint"
+
+
+def run_and_log(messages: DataFrame, out: str, checkpoint: str, n: int = 1000, threshold=HIGH_VALUE) -> DataFrame:
+    """Run the monitor as a scheduled job: take up what is new since the last run, log it, and return the log.
+
+    The log has a row for each run with this checkpoint: what it accepted and
+    rejected, and the totals so far.  A run that finds nothing is logged as well.  What
+    a run handled before it was cut short shows in the next one.  A fresh checkpoint
+    starts a new log and counts from the start.
+    """
+    spark = messages.sparkSession
+    outputs = run_monitor(messages, out, checkpoint, n, threshold)
+    place = outputs.path("runs")
+    log = spark.read.schema(RUN_SCHEMA).parquet(place) if path_exists(spark, place) else spark.createDataFrame([], RUN_SCHEMA)
+    runs, accepted, rejected = log.agg(F.count(F.lit(1)), F.coalesce(F.sum("new_accepted"), F.lit(0)), F.coalesce(F.sum("new_rejected"), F.lit(0))).first()
+    all_rejected = monitor_table(spark, outputs, "rejects", "value binary").count()
+    entry = monitor_summary(spark, outputs).select(
+        F.lit(runs + 1).alias("run"), (F.col("total_orders") - accepted).alias("new_accepted"),
+        F.lit(all_rejected - rejected).cast("bigint").alias("new_rejected"), "total_orders", "total_gmv", "high_value")
+    entry.write.mode("overwrite").parquet(f"{place}/part-of-run={runs + 1}")
+    return spark.read.schema(RUN_SCHEMA).parquet(place).select("run", "new_accepted", "new_rejected", "total_orders", "total_gmv", "high_value")
+
+
 MILESTONE_SCHEMA = "total_orders bigint, total_gmv double, avg_order_value double, high_value bigint"

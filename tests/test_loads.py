@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from souk import jobs
-from souk.plans import loads, quality
+from souk.plans import loads, quality, refresh
 from souk.session import new_work_dir
 from souk.sources import warehouse
 from souk.sources.files import write_csv
@@ -141,3 +141,35 @@ def test_order_value_quantiles_are_within_rank_error(spark):
         rank = sum(1 for p in prices if p <= r.value)
         assert abs(rank - r.q * n) <= max(1, n / 100) + 1, r
         assert r.share_at_or_above == pytest.approx(sum(1 for p in prices if p >= r.value) / n)
+
+
+def test_stored_keys_stay_and_new_ones_continue(spark):
+    schema = "seller_id string, seller_city string"
+    stored = spark.createDataFrame([(1, "b", "x"), (2, "d", None), (3, "gone", "y")], f"seller_key long, {schema}")
+    current = spark.createDataFrame([("b", "x"), ("d", None), ("d", "new city"), ("a", "z"), ("c", None)], schema)
+    keyed, added = refresh.continue_keys(stored, current, "seller_key")
+    new = {(4, "a", "z"), (5, "c", None), (6, "d", "new city")}
+    assert {tuple(r) for r in added.collect()} == new
+    assert {tuple(r) for r in keyed.collect()} == new | {(1, "b", "x"), (2, "d", None)}
+
+
+def test_changed_orders_are_found_by_their_rows(spark):
+    schema = "order_id string, item int, price double, score double"
+    before = [("same", 1, 2.0, None), ("same", 1, 2.0, None), ("gone", 1, 1.0, 1.0), ("once", 1, 1.0, 1.0), ("once", 1, 1.0, 1.0),
+              ("null", 1, 3.0, None), ("price", 1, 3.0, 4.0)]
+    after = [*before[:2], ("new", 1, 1.0, 1.0), ("once", 1, 1.0, 1.0), ("null", 1, None, 3.0), ("price", 1, 3.5, 4.0)]
+    changed = refresh.changed_orders(spark.createDataFrame(before, schema), spark.createDataFrame(after, schema))
+    assert {r.order_id for r in changed.collect()} == {"gone", "new", "once", "null", "price"}
+
+
+def test_refresh_corrects_the_stored_fact(spark):
+    source, (url, props) = data_dir("sf0.001"), jobs._database(spark, None, None)
+    raw = RawTables.load(spark, source)
+    # Payments and reviews come in after the first load.
+    late = RawTables(**(raw.as_dict() | {"order_payments": raw.order_payments.limit(100), "order_reviews": raw.order_reviews.limit(9)}))
+    loads.warehouse_star_load(late, url, props)
+    for again in (False, True):
+        counts = {r.table_name: r.new_rows for r in jobs.warehouse_star_refresh(spark, source, url, props).collect()}
+        assert (counts.pop("fact_order_items") == 0) is again and not any(counts.values())
+        stored = warehouse.read_table(spark, url, "fact_order_items", props)
+        assert _same(stored, jobs.fact_order_items_keyed(spark, source).select(stored.columns))

@@ -212,11 +212,30 @@ def test_windowed_gmv_in_one_trigger_counts_everything(spark):
         h = hours[r["order_purchase_timestamp"][:13]]
         h[0] += 1
         h[1] += r["total_price"]
-    got = jobs.stream_windowed_gmv_watermark(spark, source).collect()
+    got = jobs.stream_windowed_gmv_watermark(spark, source, step="20000 days").collect()
     assert {(r.window_start.strftime("%Y-%m-%d %H"), r.orders, r.gmv) for r in got} == {
         (k, n, brute.half_up(g, 2)) for k, (n, g) in hours.items()}
 
 
+def test_windowed_gmv_in_steps_drops_late_messages_however_the_topic_is_stored(spark):
+    source, work = data_dir("sf0.01"), new_work_dir(spark, "test-steps")
+    step, hour, steps = dt.timedelta(days=60), dt.timedelta(hours=1), defaultdict(list)
+    for r in brute.accepted(source):
+        if re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", str(r.get("order_purchase_timestamp"))):
+            steps[(r["broker_time"] - dt.datetime(1970, 1, 1)) // step].append(dt.datetime.fromisoformat(r["order_purchase_timestamp"]))
+    hours, dropped, watermark = defaultdict(int), 0, dt.datetime(1970, 1, 1)
+    for _, times in sorted(steps.items()):
+        for t in times:
+            start = t.replace(minute=0, second=0)
+            hours[start] += start + hour > watermark
+            dropped += start + hour <= watermark
+        watermark = max([watermark, *(t - hour for t in times)])
+    assert dropped > 0
+    read_messages(spark, source).repartition(5).write.parquet(f"{work}/order_messages.parquet")
+    got = jobs.stream_windowed_gmv_watermark(spark, work, step="60 days").collect()
+    assert {r.window_start: r.orders for r in got} == {k: n for k, n in hours.items() if n}
+
+
 def test_windowed_gmv_drops_messages_behind_the_watermark(spark):
     """Later triggers move the watermark a day ahead; a message for a closed window is ignored.
 
