@@ -93,7 +93,11 @@ def is_contaminated(n_hit: Column, n_words: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that benchmark items cover to a twentieth or more."""
+    """``docs`` without the documents that benchmark items cover to a twentieth or more.  All columns stay as they are.
+
+    Null and empty texts stay; rows that repeat an id are judged one by one.  An empty
+    table stays empty, and an empty table of items removes nothing.
+    """
     found = overlaps(docs, items, id_col=id_col, text_col=text_col).where(is_contaminated(F.col("n_hit"), F.col("n_words")))
-    bad = found.select(F.col("doc_id").alias("_bad_id"), F.col("text_key").alias("_bad_key"))
-    return docs.join(bad, (F.xxhash64(docs[id_col], docs[text_col]) == F.col("_bad_key")) & docs[id_col].eqNullSafe(F.col("_bad_id")), "left_anti")
+    bad = found.select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
+    return docs.join(bad, (F.xxhash64(docs[id_col], docs[text_col]) == bad["bad_key"]) & docs[id_col].eqNullSafe(bad["bad_id"]), "left_anti")

@@ -65,14 +65,16 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each text: that with the smallest id.  All columns stay as they are."""
+    """``docs`` with one row of each text: that with the smallest id.  All columns stay as they are.
+
+    Null and empty texts count as one text.  Of rows that repeat both id and text one
+    stays, and rows without an id give way to any other.  An empty table stays empty.
+    """
     groups = copy_groups(docs, id_col, text_col).checkpoint()
-    columns = docs.columns
-    tagged = docs.withColumn("_digest", text_digest(docs[text_col]))
-    joined = tagged.join(groups.select(F.col("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep"),
-                                       F.col("keep_rows").alias("_rows")), "_digest", "left")
-    kept = joined.where(F.col("_rows").isNull() | tagged[id_col].eqNullSafe(F.col("_keep")))
-    if groups.where("keep_rows > 1").isEmpty():
-        return kept.select(*[tagged[c] for c in columns])
-    once = F.coalesce(F.col("_rows"), F.lit(1)) == 1
-    return kept.where(once).unionByName(kept.where(~once).dropDuplicates(["_digest"])).select(*[F.col(f"`{c}`") for c in columns])
+    # The row travels as one value, so its own columns may have any names.
+    rows = docs.select(F.struct("*").alias("row"), docs[id_col].alias("id"), text_digest(docs[text_col]).alias("text_sha256"))
+    kept = rows.join(groups, "text_sha256", "left").where(F.col("keep_rows").isNull() | F.col("id").eqNullSafe(F.col("keep_id")))
+    once = F.coalesce(F.col("keep_rows"), F.lit(1)) == 1
+    if not groups.where("keep_rows > 1").isEmpty():
+        kept = kept.where(once).unionByName(kept.where(~once).dropDuplicates(["text_sha256"]))
+    return kept.select("row.*")

@@ -8,9 +8,10 @@ bucket are joined into bands; documents that share a band are candidates.
 
 Candidates are never paired with each other all to all.  Documents with equal
 sets count as one.  In each of two rounds every group that shares a band picks a
-few members of different components by chance as pivots, and the others are
-compared with these only: first by the share of equal registers, corrected for
-chance collisions, then by the full sets.
+few members of different components by chance as pivots.  A document meets few of
+them, however many bands it has: their sketches tell by the share of equal
+registers, corrected for chance collisions, which is nearest, and only with that
+one its full set is compared.
 
 Pivots join most of a group cheaply but don't meet every candidate.  So the
 documents that still share a band with another component then go through an
@@ -20,6 +21,8 @@ exact search, which misses no pair of them that is near enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from souk.llm.components import components
-from souk.llm.lookup import few
-from souk.llm.ragged import SPACED_WORD, SpanHasher, counts_to_offsets, mix, slices, text_bytes, word_spans
-from souk.session import checkpoint_root
+from souk.llm.lookup import few, stored
+from souk.llm.ragged import SLICE_BYTES, SPACED_WORD, SpanHasher, counts_to_offsets, mix, slices, text_bytes, word_spans
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -37,12 +39,16 @@ BUCKETS = 4
 PERMUTATIONS = 32
 BAND_REGISTERS = 4
 PIVOTS = 8  # of each group in each round
+ORDERS = 4
+MET = 8  # pivots whose sketches a document is compared with in each round: those with most bands in common
 MANTISSA_BITS = 10
 # A pair is compared in full unless its estimate is below this.  The estimate's
 # standard error is about 0.04 for long texts; short texts are always compared.
 SURELY_APART = 0.5
 SHORT_SET = 64
+FOOTPRINT_BITS = 2048
 
+_FOOTPRINT = [f"w{k}" for k in range(FOOTPRINT_BITS // 64)]
 _REGISTERS = BUCKETS * PERMUTATIONS
 _BANDS = _REGISTERS // BAND_REGISTERS
 _HASH_BITS = 52  # of a shingle's hash; a text's number within its slice takes the other 12
@@ -131,29 +137,63 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n_shingles long, set_key binary, sketch binary, bands array<long>")
 
 
-def _maybe_near(pairs: DataFrame) -> DataFrame:
-    """Pairs that their sketches don't rule out."""
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each document the pivot with the most similar sketch, unless their sketches rule it out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (text_bytes(batch.column(k))[0].view(np.uint16).reshape(-1, _REGISTERS) for k in (3, 4))
-            near = (estimate(a, b) >= SURELY_APART) | (batch.column(2).to_numpy() < SHORT_SET)
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            similar = estimate(a, b)
+            near = pa.array((similar >= SURELY_APART) | (batch.column(2).to_numpy() < SHORT_SET))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similar)], ["doc", "pivot", "similar"]).filter(near)
+
+    return pairs.mapInArrow(run, "doc long, pivot long, similar double").groupBy("doc").agg(F.max_by("pivot", F.struct("similar", "pivot")).alias("pivot"))
+
+
+def _hash_sets(texts: DataFrame) -> DataFrame:
+    """doc_id, n_shingles, the sorted shingle hashes and a footprint of each of ``texts`` (doc_id, text).
+
+    The footprint has one bit for each remainder that a hash leaves.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(1))
+            for first, last in slices(offsets):
+                hashes, counts = shingle_sets(data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
+                bounds = pa.array((8 * counts_to_offsets(counts)).astype(np.int32))
+                packed = pa.Array.from_buffers(pa.binary(), last - first, [None, bounds.buffers()[1], pa.py_buffer(hashes.tobytes())])
+                marks = np.zeros((last - first, FOOTPRINT_BITS), bool)
+                marks[np.repeat(np.arange(last - first), counts), (hashes % np.uint64(FOOTPRINT_BITS)).astype(np.int64)] = True
+                words = np.packbits(marks, axis=1).view(np.int64)
+                footprint = pa.StructArray.from_arrays([pa.array(np.ascontiguousarray(w)) for w in words.T], _FOOTPRINT)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(counts), packed, footprint],
+                                                 ["doc_id", "n_shingles", "hashes", "footprint"])
+
+    return texts.mapInArrow(run, "doc_id long, n_shingles long, hashes binary, footprint struct<" + ",".join(f"{w}:long" for w in _FOOTPRINT) + ">")
 
-    return pairs.mapInArrow(run, "a long, b long")
+
+def _at_least_apart(a: str, b: str) -> Column:
+    """How many hashes at least stand in only one of two sets: the bits that only one footprint has."""
+    return reduce(add, [F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _FOOTPRINT])
 
 
 def _linked(pairs: DataFrame) -> DataFrame:
     """Pairs whose full sets are near enough."""
 
+    def shared(left: np.ndarray, right: np.ndarray, left_ends: np.ndarray, right_ends: np.ndarray) -> np.ndarray:
+        """How many hashes the two sets of each pair share: those that stand twice among the pair's own."""
+        n = len(left_ends) - 1
+        owner = np.concatenate([np.repeat(np.arange(n), np.diff(ends)) for ends in (left_ends, right_ends)]).astype(np.uint64)
+        keys = np.sort((owner << np.uint64(_HASH_BITS)) | np.concatenate([left, right]))
+        return np.bincount((keys[1:][keys[1:] == keys[:-1]] >> np.uint64(_HASH_BITS)).astype(np.int64), minlength=n)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (text_bytes(batch.column(k)) for k in (2, 3))
-            near = np.zeros(batch.num_rows, bool)
-            for i in range(batch.num_rows):
-                a, b = (shingle_sets(data[o[i]: o[i + 1]], np.array([0, o[i + 1] - o[i]]))[0] for data, o in (left, right))
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                near[i] = 100 * both >= MIN_PERCENT * (len(a) + len(b) - both)
+            (left, a), (right, b) = ((data.view(np.uint64), ends // 8) for data, ends in (text_bytes(batch.column(k)) for k in (2, 3)))
+            parts = [shared(left[a[i]: a[k]], right[b[i]: b[k]], a[i: k + 1], b[i: k + 1]) for i, k in slices(a + b, SLICE_BYTES >> 3)]
+            both = np.concatenate([np.zeros(0, np.int64), *parts])
+            near = 100 * both >= MIN_PERCENT * (np.diff(a) + np.diff(b) - both)
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     return pairs.mapInArrow(run, "a long, b long")
@@ -167,50 +207,56 @@ def _with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _shingle_rows(texts: DataFrame) -> DataFrame:
-    """A row for each distinct shingle of each of ``texts`` (doc_id, component, text_key, text)."""
+def _shingle_rows(sets: DataFrame) -> DataFrame:
+    """A row for each shingle of each of ``sets`` (doc_id, component, n_shingles, set_hash, hashes)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(3))
-            for first, last in slices(offsets):
-                hashes, counts = shingle_sets(data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
-                owner = pa.array(np.repeat(np.arange(first, last), counts))
-                yield pa.RecordBatch.from_arrays(
-                    [*[batch.column(k).take(owner) for k in range(3)], pa.array(np.repeat(counts, counts)), pa.array(hashes.view(np.int64))],
-                    ["doc_id", "component", "text_key", "n_shingles", "shingle"])
+            data, ends = text_bytes(batch.column(4))
+            hashes, ends = data.view(np.int64), ends // 8
+            for first, last in slices(ends, SLICE_BYTES >> 3):
+                owner = pa.array(np.repeat(np.arange(first, last), np.diff(ends[first: last + 1])))
+                yield pa.RecordBatch.from_arrays([*[batch.column(k).take(owner) for k in range(4)], pa.array(hashes[ends[first]: ends[last]])],
+                                                 ["doc_id", "component", "n_shingles", "set_hash", "shingle"])
 
-    return texts.mapInArrow(run, "doc_id long, component long, text_key long, n_shingles long, shingle long")
+    return sets.select("doc_id", "component", "n_shingles", "set_hash", "hashes").mapInArrow(
+        run, "doc_id long, component long, n_shingles long, set_hash long, shingle long")
 
 
-def _near_across(texts: DataFrame) -> DataFrame:
-    """Every pair of ``texts`` (doc_id, component, text) in different components that may be near enough.
+def _near_across(sets: DataFrame) -> DataFrame:
+    """Every pair of ``sets`` (doc_id, component, n_shingles, hashes, footprint) in different components that may be near enough.
 
     Put the shingles in one order for all texts.  Two sets that are near enough
     then share a shingle among the first of each, up to the place after which
     too few are left to reach MIN_PERCENT.  Shingles of one component only come
     first, since they match nothing here, and the others follow by rarity: most
-    texts are ruled out by the former alone.
+    texts are ruled out by the former alone.  Of the pairs that meet, footprints rule
+    out those with too many shingles in one set only.
     """
-    rows = _shingle_rows(texts.select("doc_id", "component", F.xxhash64("text").alias("text_key"), "text"))
-    mixed = (rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle", "holders").checkpoint())
+    sets = sets.withColumn("set_hash", F.xxhash64("hashes"))
+    rows = _shingle_rows(sets)
+    mixed = stored(rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select("shingle", "holders"))
     needed = F.ceil(F.col("n_shingles") * MIN_PERCENT / 100).cast("int")
-    held = (rows.join(few(mixed), "shingle").groupBy("doc_id", "component", "text_key", "n_shingles")
+    held = (rows.join(few(mixed), "shingle").groupBy("doc_id", "component", "n_shingles", "set_hash")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("held")).where(F.size("held") >= needed))
-    first = (held.select("doc_id", "component", "n_shingles", F.size("held").alias("n_held"),
-                         F.posexplode(F.slice("held", F.lit(1), F.size("held") - needed + 1)).alias("place", "item"))
-             .select("doc_id", "component", "n_shingles", F.col("item.shingle").alias("shingle"), (F.col("n_held") - F.col("place")).alias("left"))
-             .checkpoint())
+    held = held.join(sets.select("doc_id", "set_hash", "footprint"), ["doc_id", "set_hash"])
+    first = stored(held.select("doc_id", "component", "n_shingles", "footprint", F.size("held").alias("n_held"),
+                               F.posexplode(F.slice("held", F.lit(1), F.size("held") - needed + 1)).alias("place", "item"))
+                   .select("doc_id", "component", "n_shingles", "footprint", F.col("item.shingle").alias("shingle"),
+                           (F.col("n_held") - F.col("place")).alias("left")))
 
     # Members of a shingle's largest component meet only those outside it, never each other.
     largest = first.groupBy("shingle").agg(F.mode("component").alias("largest"), F.min("component").alias("low"), F.max("component").alias("high"))
     met = first.join(largest.where("low < high").select("shingle", "largest"), "shingle")
     a, b = met.where("component <> largest").alias("a"), met.alias("b")
+    sizes = F.col("a.n_shingles") + F.col("b.n_shingles")
     both = F.least("a.left", "b.left")  # the most that the two can share if this is their first common shingle
+    apart = _at_least_apart("a.footprint", "b.footprint")
     return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.component") != F.col("b.component"))
                   & ((F.col("b.component") == F.col("b.largest")) | (F.col("a.component") < F.col("b.component")))
-                  & (100 * both >= MIN_PERCENT * (F.col("a.n_shingles") + F.col("b.n_shingles") - both))).select(
+                  & (100 * both >= MIN_PERCENT * (sizes - both))
+                  & (100 * (sizes - apart) >= MIN_PERCENT * (sizes + apart))).select(
         F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
 
 
@@ -222,22 +268,21 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     without words and rows without an id are linked with nothing.  Rows that
     repeat an id count as one document and are kept or not together.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = sketches(docs, id_col, text_col).checkpoint()
+    rows = stored(sketches(docs, id_col, text_col))
     usable = rows.where("doc_id is not null and n_shingles > 0")
-    sets = usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    sets = stored(usable.groupBy("set_key").agg(F.min("doc_id").alias("first_id")))
     firsts = usable.join(sets, (F.col("doc_id") == F.col("first_id")) & (usable["set_key"] == sets["set_key"]), "left_semi")
 
     banded = firsts.select("doc_id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("band")
-    members = banded.join(shared, "band", "left_semi").distinct().checkpoint()
-    involved = members.select("doc_id").distinct().checkpoint()
-    sketched = firsts.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch").checkpoint()
-    texts = (docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].alias("text"))
-             .join(few(involved), "doc_id", "left_semi").checkpoint())
+    members = stored(banded.join(shared, "band", "left_semi").distinct())
+    involved = stored(members.select("doc_id").distinct())
+    sketched = stored(firsts.join(involved, "doc_id", "left_semi").select("doc_id", "n_shingles", "sketch"))
+    texts = docs.select(docs[id_col].cast("long").alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
+    full = stored(_hash_sets(texts.join(few(involved), "doc_id", "left_semi")).where("n_shingles > 0"))
 
     def linked(pairs: DataFrame) -> DataFrame:
-        return _linked(_with_both(pairs, texts, "text").select("a", "b", "text_a", "text_b")).checkpoint()
+        return stored(_linked(_with_both(pairs, full, "hashes").select("a", "b", "hashes_a", "hashes_b")))
 
     def in_components(labels: DataFrame | None) -> DataFrame:
         if labels is None:
@@ -245,31 +290,28 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         return members.join(labels, members["doc_id"] == labels["node"], "left").select(
             "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
 
-    tested = links = labels = None
+    links = labels = None
     for turn in range(2):
         labelled = in_components(labels)
-        # The order doesn't depend on the band: the bands of a large group then agree on its pivots.
-        chance: Column = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "component")
+        # A few orders for all bands: a large group then offers several pivots, and each of them in many bands.
+        chance: Column = F.struct(F.xxhash64("doc_id", F.lit(turn), F.pmod("band", F.lit(ORDERS))), "doc_id", "component")
         share = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(PIVOTS))
         pivots = labelled.groupBy("band", share.alias("share")).agg(F.min(chance).alias("pivot"))
-        met = labelled.join(pivots, "band").where(F.col("component") != F.col("pivot.component"))
-        pairs = met.select(F.least("doc_id", "pivot.doc_id").alias("a"), F.greatest("doc_id", "pivot.doc_id").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        compared = _with_both(pairs.checkpoint(), sketched, "n_shingles", "sketch").select(
+        met = (labelled.join(pivots, "band").where(F.col("component") != F.col("pivot.component"))
+               .groupBy("doc_id", F.struct("pivot.doc_id").alias("pivot")).agg((-F.count(F.lit(1))).alias("rank"))  # more bands in common come first
+               .groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("rank", "pivot"))).alias("pivots"))
+               .select("doc_id", F.explode(F.slice("pivots", 1, MET)["pivot"]).alias("pivot")))
+        pairs = met.select(F.col("doc_id").alias("a"), F.col("pivot.doc_id").alias("b"))
+        compared = _with_both(pairs, sketched, "n_shingles", "sketch").select(
             "a", "b", F.least("n_shingles_a", "n_shingles_b").alias("smaller"), "sketch_a", "sketch_b")
-        near = _maybe_near(compared).checkpoint()
-        if turn == 0:  # one partner for each document joins most of a group; what follows sees what is left
-            near = near.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-            tested = near
-        found = linked(near)
+        found = linked(_nearest(compared).select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct())
         links = found if links is None else links.union(found)
         labels = components(links)
 
     labelled = in_components(labels)
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     apart = labelled.join(mixed, "band", "left_semi").select("doc_id", "component").distinct()
-    found = linked(_near_across(texts.join(apart, "doc_id").select("doc_id", "component", "text").checkpoint()).checkpoint())
+    found = linked(stored(_near_across(full.join(apart, "doc_id"))))
     if not found.isEmpty():
         labels = components(links.union(found))
 
@@ -282,6 +324,10 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group: that with the smallest id.  All columns stay as they are."""
-    gone = near_groups(docs, id_col, text_col).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    """``docs`` with one document of each group: that with the smallest id.  All columns stay as they are.
+
+    Rows without an id or without words stay, and so do all rows that repeat a kept id.
+    An empty table stays empty.
+    """
+    gone = near_groups(docs, id_col, text_col).where(~F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("gone"))
+    return docs.join(gone, docs[id_col].cast("long") == gone["gone"], "left_anti")

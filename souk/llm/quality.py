@@ -165,7 +165,11 @@ def quality_scores(docs: DataFrame, labels: DataFrame, max_examples: int = EXAMP
 
 def drop_poor(docs: DataFrame, labels: DataFrame, max_examples: int = EXAMPLES,
               id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those whose score is below PREDICT_FROM.  All columns stay as they are."""
+    """``docs`` without those whose score is below PREDICT_FROM.  All columns stay as they are.
+
+    Each row is judged by its own text, so repeated rows stay or go together; a null
+    text counts as empty.  An empty table stays empty.
+    """
     field = train(*examples(docs, labels, "quality", max_examples, id_col, text_col))
 
     @F.arrow_udf("double")

@@ -14,7 +14,8 @@ from souk.llm import benchmark_overlap, exact_copies, licenses, near_copies, pac
 from souk.llm.suffix_array import common_prefixes, suffix_array
 from souk.session import new_work_dir
 
-TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
+needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizer files")
 SCHEMA = "doc_id long, text string, words string, shard int, band string"  # the last three clash with names used inside
 
 
@@ -123,6 +124,7 @@ def test_licenses(docs, texts):
         assert row.base_labels == ",".join(sorted(label for label, own in places.items() if own))
 
 
+@needs_tokenizer
 def test_tokens_packing_and_files(spark, docs, texts):
     library = Tokenizer.from_file(TOKENIZER)
     ids = {k: library.encode(t or "", add_special_tokens=False).ids for k, t in texts.items()}
@@ -154,6 +156,23 @@ def test_classifiers_learn_from_a_few_examples(spark):
         assert scores.where("score between 0 and 1").count() == 401
 
 
+def test_filters_keep_columns_of_any_name(spark, texts):
+    """Names that clash with those used inside, and names with a dot."""
+    names = ["doc_id", "text", "row", "id", "gone", "bad_id", "bad_key", "keep_id", "keep_rows", "text_sha256", "kept", "a.b"]
+    docs = spark.createDataFrame([(k, t, *[f"{k}{n}" for n in names[2:]]) for k, t in texts.items()], ", ".join(f"`{n}` {'long' if n == 'doc_id' else 'string'}" for n in names))
+    items, labels = spark.createDataFrame([(1, texts[3])], "item_id int, text string"), spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    groups, hits = plain.near_groups(texts), plain.covered_words(texts, {1: texts[3]})
+    wanted = [(exact_copies.drop_copies(docs), {keep for keep, _ in plain.first_copies(texts).values()}),
+              (near_copies.drop_near_copies(docs), {k for k in texts if groups[k] == k}),
+              (benchmark_overlap.drop_contaminated(docs, items), {k for k, (n, hit, _) in hits.items() if not hit or 20 * hit < n}),
+              (quality.drop_poor(docs, labels), set(texts))]
+    for kept, want in wanted:
+        rows = kept.collect()
+        assert kept.columns == names and {r.doc_id for r in rows} == want and len(rows) == len(want)
+        assert all(tuple(r)[2:] == tuple(f"{r.doc_id}{n}" for n in names[2:]) for r in rows)
+
+
+@needs_tokenizer
 def test_odd_rows_and_empty_tables(spark, odd_docs, docs):
     items = spark.createDataFrame([(1, "some words")], "item_id int, text string")
     labels = spark.createDataFrame([(1, 1, 0), (None, 0, None)], "doc_id long, quality int, toxic int")
