@@ -202,6 +202,10 @@ def daily_gmv(spark, source_dir):
                              _dates(raw))
 
 
+def daily_gmv_outliers(spark, source_dir, weeks: int = 5, limit: float = 6):
+    return reports.daily_gmv_outliers(daily_gmv(spark, source_dir), weeks, limit)
+
+
 def weekday_revenue(spark, source_dir):
     raw = _raw(spark, source_dir)
     return reports.weekday_revenue(_sales(raw, with_payments=False,
@@ -396,6 +400,21 @@ def customer_rfm_scores(spark, source_dir):
     return persons.customer_rfm_scores(_raw(spark, source_dir))
 
 
+def repeat_purchase_survival(spark, source_dir):
+    from souk.plans import persons
+    return persons.repeat_purchase_survival(_raw(spark, source_dir))
+
+
+def complaint_words(spark, source_dir):
+    from souk.plans import words
+    return words.complaint_words(_raw(spark, source_dir))
+
+
+def seller_record_at_sale(spark, source_dir):
+    from souk.plans import track_record
+    return track_record.seller_record_at_sale(_raw(spark, source_dir))
+
+
 def late_delivery_risk(spark, source_dir, cut: str = "2018-01-01 00:00:00", model_dir: str | None = None):
     """Score the orders bought since ``cut``; the trained model is stored in ``model_dir``."""
     from souk.plans import delivery_risk
@@ -461,6 +480,12 @@ def stream_late_messages(spark, source_dir, lateness_seconds: int = 3600, work_d
     return monitor.stream_late_messages(_messages(spark, source_dir), out, cp, lateness_seconds)
 
 
+def order_quiet_periods(spark, source_dir, quiet_seconds: int = 10_800, work_dir: str | None = None):
+    from souk.streaming import monitor
+    out, cp = _stream_dirs(spark, "stream-quiet", work_dir)
+    return monitor.order_quiet_periods(_messages(spark, source_dir), out, cp, quiet_seconds)
+
+
 def stream_event_sink(spark, source_dir, work_dir: str | None = None):
     from souk.streaming import monitor
     out, cp = _stream_dirs(spark, "stream-sink", work_dir)

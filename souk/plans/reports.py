@@ -235,6 +235,34 @@ def daily_gmv(sales: DataFrame, dates: DataFrame) -> DataFrame:
                     money_out(F.col("_gmv")).alias("gmv")).orderBy("full_date")
 
 
+def daily_gmv_outliers(days: DataFrame, weeks: int = 5, limit: float = 6) -> DataFrame:
+    """Days whose GMV is far from the median of the whole weeks before, over a calendar without gaps.
+
+    ``days`` holds full_date and gmv.  How far is far follows from the median distance
+    of those weeks' days from their median, so a single odd day hardly moves it.
+    """
+    span = days.agg(F.min("full_date").alias("first"), F.max("full_date").alias("last")).where("first IS NOT NULL")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("full_date"))
+    # Whole cents keep medians and comparisons exact.
+    cents = F.coalesce(F.round(F.col("gmv") * 100).cast("long"), F.lit(0)).alias("cents")
+    every_day = calendar.join(days, "full_date", "left").select("full_date", cents)
+
+    def median(values: Column) -> Column:
+        ordered, n = F.array_sort(values), 7 * weeks
+        return (ordered[(n - 1) // 2] + ordered[n // 2]) / 2
+
+    # The calendar has one row a day, whatever the number of orders.
+    before = Window.orderBy("full_date").rowsBetween(-7 * weeks, -1)
+    known = every_day.withColumn("past", F.collect_list("cents").over(before))
+    known = known.withColumn("usual", F.when(F.size("past") == 7 * weeks, median(F.col("past"))))
+    known = known.withColumn("spread", F.when(F.col("usual").isNotNull(), median(F.transform("past", lambda x: F.abs(x - F.col("usual"))))))
+    margin = F.col("spread") * limit
+    verdict = (F.when(F.col("spread") == 0, F.lit(None)).when(F.col("cents") > F.col("usual") + margin, "high")
+               .when(F.col("cents") < F.col("usual") - margin, "low").when(F.col("spread") > 0, "normal"))
+    return known.select("full_date", (F.col("cents") / 100).alias("gmv"), (F.col("usual") / 100).alias("usual_gmv"),
+                        (F.col("spread") / 100).alias("spread"), verdict.alias("verdict"))
+
+
 def weekday_revenue(sales: DataFrame, dates: DataFrame) -> DataFrame:
     """Distinct orders, GMV and mean item price per weekday (Monday = 0)."""
     g = with_dates(sales, dates).groupBy("weekday", "weekday_name").agg(

@@ -27,7 +27,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from souk.functions import codec
@@ -354,6 +354,25 @@ def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
                       money_out(F.col("gmv")).alias("gmv")).orderBy("window_start")
 
 
+def order_quiet_periods(messages: DataFrame, out: str, checkpoint: str, quiet_seconds: int = 10_800) -> DataFrame:
+    """Pauses of the topic longer than ``quiet_seconds``, over all partitions and with rejected messages too.
+
+    The stream keeps the first and last arrival of each time slot as long as a pause.
+    Two messages further apart never share a slot, so every pause lies between the last
+    arrival of one slot and the first of the next that has any.  Late messages only
+    widen their slot: the result doesn't depend on how the stream is cut.
+    """
+    out = run_folder(messages.sparkSession, out, checkpoint)
+    slots = messages.where(F.col("broker_time").isNotNull()).groupBy(F.window("broker_time", f"{quiet_seconds} seconds")).agg(
+        F.min("broker_time").alias("first"), F.max("broker_time").alias("last"))
+    aggregate_to_table(slots.select("first", "last"), out, checkpoint)
+    busy = latest_result(messages.sparkSession, out, "first timestamp_ntz, last timestamp_ntz")
+    pauses = busy.select(F.col("last").alias("quiet_from"), F.lead("first").over(Window.orderBy("first")).alias("quiet_until"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("quiet_from"), F.col("quiet_until"))
+    return pauses.where(micros > quiet_seconds * 1_000_000).select(
+        "quiet_from", "quiet_until", F.floor(micros / 1_000_000).cast("long").alias("quiet_seconds"))
+
+
 # ------------------------------------------------------------ the monitor
 
 @dataclass
