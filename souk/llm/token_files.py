@@ -5,11 +5,10 @@ segment is cut into blocks of equal length.  Each block is a range coder's
 output and starts from a fresh model, so that it can be read alone, and has a
 checksum of its ids.
 
-The model foresees the next id from what followed the last two ids, from what
-followed the last id, and from the id that the block has favoured so far.
-Their records in the block say how much of the code range each prediction
-gets (predictions that agree add up).  An id that none foresaw is coded by its
-number of bits, with the frequencies met so far, and then its bits.
+The model mixes three views of the next id: what followed the last two ids, what
+followed the last id, and how often each id occurs in the segment.  How well the
+first two have done in the block so far says how much of the code range they
+get; the rest is shared out by the counts, which are stored with the segment.
 
 All blocks of a segment advance together, one id at a time, as numpy arrays.
 """
@@ -31,167 +30,142 @@ from souk.llm.tokens import TokenIds, read_tokenizer, worker_table
 BLOCK_IDS = 2048
 SEGMENT_IDS = 1 << 22
 _SLOTS = 2048  # of a block's tables of what followed a context
-_SHARE_BITS = 16
-_BITS = 33  # an id has 0 to 32 bits
-_REFRESH = 32  # ids after which the frequencies of bit lengths are taken over
+_SHARE_BITS = 8  # the code range is dealt to the views in 256ths
+_CERTAIN = (1 << 16) - 1
+_FIRST_TRUST = (0, 14000, 40000, 52000)  # in what followed two ids: never seen, seen once, right once, right again
+_RATE = 4  # a new outcome moves a view's record by a sixteenth
 _U = np.uint64
-_LOW32, _SMALL = _U((1 << 32) - 1), _U(1 << 32)
+_WORD, _LOW31 = _U(32), _U((1 << 31) - 1)
 
 
-class _Model:
-    """The predictions of all blocks, and how the code range is shared among them."""
+class _Counts:
+    """The ids of a segment, and each one's share of the code range by how often it occurs."""
+
+    def __init__(self, ids: np.ndarray, counts: np.ndarray):
+        self.ids, self.counts = ids, counts
+        self.bits = max(18, len(ids).bit_length() + 1)
+        # Every id has one unit, and the others are dealt out by the counts.
+        room = (1 << self.bits) - len(ids)
+        self.starts = np.arange(len(ids) + 1) + counts_to_offsets(counts) * room // counts.sum()
+        self.shares = np.diff(self.starts)
+
+    def pack(self) -> bytes:
+        return zlib.compress(np.concatenate([np.diff(self.ids, prepend=0), self.counts]).astype("<u4").tobytes())
 
-    def __init__(self, blocks: int):
-        self._base = np.arange(blocks) * _SLOTS
-        self._after_two, self._after_one = np.zeros(blocks * _SLOTS, np.int64), np.zeros(blocks * _SLOTS, np.int64)
-        self._trust = np.zeros(blocks * _SLOTS, np.int64)
-        self._favourite, self._score = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
+    @classmethod
+    def unpack(cls, packed: bytes) -> _Counts:
+        steps, counts = np.frombuffer(zlib.decompress(packed), "<u4").astype(np.int64).reshape(2, -1)
+        return cls(np.cumsum(steps), counts)
+
+
+class _Model:
+    """What each block expects next.  Ids stand for their number in the segment's counts."""
+
+    def __init__(self, blocks: int, counts: _Counts):
+        self._counts, self._bits = counts, counts.bits
+        self._tables = np.arange(blocks) * _SLOTS
+        self._after_two, self._after_one = np.zeros(blocks * _SLOTS, np.int32), np.zeros(blocks * _SLOTS, np.int32)
+        # Records for each degree of trust, apart for views that agree and that differ.
+        self._records = np.arange(blocks) * 8
+        self._two_right = np.tile(np.repeat(np.array(_FIRST_TRUST), 2), blocks)
+        self._one_right = np.tile(np.array([6000, 0]), blocks * 4)
         self._last, self._before = np.zeros(blocks, np.int64), np.zeros(blocks, np.int64)
-        self._record = np.tile(np.array([8, 8, 2, 46], np.int64), (blocks * 4, 1))
-        self._lengths = np.ones((blocks, _BITS), np.int64)
-        self._rows, self._steps = np.arange(blocks), 0
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """The three predicted ids, and the bounds of the shares of those and of any other id."""
-        self._two = self._base + (self._last * 0x9E3B + self._before * 0x85EB + (self._last >> 5)) % _SLOTS
-        self._one = self._base + self._last % _SLOTS
-        ids = np.stack([self._after_two[self._two], self._after_one[self._one], self._favourite])
-        self._context = self._rows * 4 + self._trust[self._two]
-        record = self._record[self._context].T
-        shares = 1 + record * ((1 << _SHARE_BITS) - 4) // record.sum(0)
-        same = ids[1] == ids[0]
-        shares[0] += np.where(same, shares[1], 0)
-        shares[1][same] = 0
-        for k in (0, 1):
-            same = (ids[2] == ids[k]) & (shares[2] > 0)
-            shares[k] += np.where(same, shares[2], 0)
-            shares[2][same] = 0
-        bounds = np.zeros((5, ids.shape[1]), np.int64)
-        np.cumsum(shares[:3], axis=0, out=bounds[1:4])
-        bounds[4] = 1 << _SHARE_BITS
-        return ids, bounds
-
-    def length_bounds(self) -> np.ndarray:
-        if self._steps % _REFRESH == 0:
-            self._bounds = np.zeros((len(self._rows), _BITS + 1), np.int64)
-            np.cumsum(1 + self._lengths * ((1 << _SHARE_BITS) - _BITS) // self._lengths.sum(1, keepdims=True), axis=1, out=self._bounds[:, 1:])
-            self._bounds[:, -1] = 1 << _SHARE_BITS
-        self._steps += 1
-        return self._bounds
-
-    def learn(self, ids: np.ndarray, event: np.ndarray, bits: np.ndarray) -> None:
-        self._record[self._context, event] += 12
-        self._lengths[self._rows, bits] += np.where(event == 3, 8, 0)
-        right = ids == self._after_two[self._two]
-        self._trust[self._two] = np.where(right, np.minimum(self._trust[self._two] + 1, 3), 0)
-        self._after_two[self._two], self._after_one[self._one] = ids, ids
-        hit = ids == self._favourite
-        self._score += np.where(hit, 8, -1)
-        self._favourite = np.where(self._score < 0, ids, self._favourite)
-        self._score = np.maximum(self._score, 0)
-        self._before, self._last = self._last, ids
-
-
-class _Range:
-    """The code interval of each block: 64-bit bounds, moved on by 16 bits at a time."""
-
-    def __init__(self, blocks: int):
-        self.low, self.size = np.zeros(blocks, _U), np.full(blocks, (1 << 64) - 1, _U)
-
-    def narrow(self, start: np.ndarray, share: np.ndarray, unit: np.ndarray) -> None:
-        self.low += start.astype(_U) * unit
-        self.size = share.astype(_U) * unit
-
-    def settled(self) -> Iterator[np.ndarray]:
-        """Blocks whose upper 16 bits no longer change, again until there is none."""
-        while True:
-            same = (self.low ^ (self.low + self.size)) < _U(1 << 48)
-            small = self.size < _SMALL
-            at = np.flatnonzero(same | small)
-            if not len(at):
-                return
-            cut = np.flatnonzero(small & ~same)
-            self.size[cut] = (~self.low[cut] + _U(1)) & _LOW32
-            yield at
-            self.low[at] <<= _U(16)
-            self.size[at] <<= _U(16)
-
-
-def _bit_lengths(ids: np.ndarray) -> np.ndarray:
-    return np.frexp(ids.astype(np.float64))[1].astype(np.int64)
-
-
-def encode_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
-    """The coded blocks one after another, and the 16-bit words of each."""
-    blocks = -(-len(ids) // BLOCK_IDS)
-    steps = min(len(ids), BLOCK_IDS)
+
+    def predict(self) -> None:
+        self._two = self._tables + (((self._last * 0x9E3B + self._before * 0x85EB) >> 6) & (_SLOTS - 1))
+        self._one = self._tables + (self._last & (_SLOTS - 1))
+        entry = self._after_two.take(self._two)
+        self._by_two, self._by_one, self._trust = entry >> 2, self._after_one.take(self._one), entry & 3
+        self._record = self._records + self._trust * 2 + (self._by_two == self._by_one)
+        self._two_record, self._one_record = self._two_right.take(self._record), self._one_right.take(self._record)
+        most = (1 << _SHARE_BITS) - 3
+        self._two_share = (self._two_record * most >> 16) + 1
+        self._both = self._two_share + (self._one_record * most >> 16) + 1
+        self._rest = (1 << _SHARE_BITS) - self._both
+
+    def find(self, place: np.ndarray) -> np.ndarray:
+        """The id at a place of the code range."""
+        part = place >> self._bits
+        by_count = ((place - (self._both << self._bits)) / self._rest).astype(np.int64)
+        other = self._lookup.take(by_count, mode="clip")
+        return np.where(part < self._two_share, self._by_two, np.where(part < self._both, self._by_one, other))
+
+    def prepare_find(self) -> None:
+        self._lookup = np.repeat(np.arange(len(self._counts.ids), dtype=np.int32), self._counts.shares)
+
+    def learn(self, now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the id's part of the code range starts, and its size; the id is then known to the model."""
+        two = now == self._by_two
+        one = (now == self._by_one) & ~two
+        below, both = self._two_share << self._bits, self._both << self._bits
+        start = np.where(two, 0, np.where(one, below, both + self._counts.starts.take(now) * self._rest))
+        size = np.where(two, below, np.where(one, both - below, self._counts.shares.take(now) * self._rest))
+        self._two_right[self._record] = self._two_record + ((two * _CERTAIN - self._two_record) >> _RATE)
+        self._one_right[self._record] = self._one_record + ((one * _CERTAIN - self._one_record) >> _RATE)
+        self._after_two[self._two] = now * 4 + np.where(two, np.minimum(self._trust + 1, 3), 1)
+        self._after_one[self._one] = now
+        self._before, self._last = self._last, now
+        return start.view(_U), size.view(_U)
+
+
+def encode_blocks(ids: np.ndarray) -> tuple[bytes, np.ndarray, bytes]:
+    """The coded blocks one after another, the 32-bit words of each, and the packed counts of the ids.
+
+    A segment holds at most 4 million different ids.
+    """
+    known, numbers, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = _Counts(known.astype(np.int64), counts)
+    blocks, steps = -(-len(ids) // BLOCK_IDS), min(len(ids), BLOCK_IDS)
     table = np.zeros(blocks * BLOCK_IDS, np.int64)
-    table[: len(ids)] = ids
+    table[: len(ids)] = numbers
     table = np.ascontiguousarray(table.reshape(blocks, BLOCK_IDS).T)
-    model, code, rows = _Model(blocks), _Range(blocks), np.arange(blocks)
+    model, shift, rows = _Model(blocks, counts), _U(_SHARE_BITS + counts.bits), np.arange(blocks)
+    low, size = np.zeros(blocks, _U), np.full(blocks, 1 << 63, _U)
     owners, words = [], []
-
-    def put(start: np.ndarray, share: np.ndarray, bits: np.ndarray | int) -> None:
-        code.narrow(start, share, code.size >> (bits.astype(_U) if isinstance(bits, np.ndarray) else _U(bits)))
-        for at in code.settled():
-            owners.append(at)
-            words.append((code.low[at] >> _U(48)).astype(np.uint16))
-
     for now in table[:steps]:
-        foreseen, bounds = model.predict()
-        event = np.where(now == foreseen[0], 0, np.where(now == foreseen[1], 1, np.where(now == foreseen[2], 2, 3)))
-        put(bounds[event, rows], bounds[event + 1, rows] - bounds[event, rows], _SHARE_BITS)
-        other, bits, by_length = event == 3, _bit_lengths(now), model.length_bounds()
-        start = np.where(other, by_length[rows, bits], 0)
-        put(start, np.where(other, by_length[rows, bits + 1], 1 << _SHARE_BITS) - start, _SHARE_BITS)
-        rest = np.where(other, np.maximum(bits - 1, 0), 0)  # the highest bit is always 1
-        put(now & ((1 << rest) - 1), np.ones(blocks, np.int64), rest)
-        model.learn(now, event, bits)
-    for shift in (48, 32, 16, 0):
-        owners.append(rows)
-        words.append((code.low >> _U(shift)).astype(np.uint16))
-    owner = np.concatenate(owners)
-    return np.concatenate(words)[np.argsort(owner, kind="stable")].astype("<u2").tobytes(), np.bincount(owner, minlength=blocks)
-
-
-def decode_blocks(payload: bytes, sizes: np.ndarray, n_ids: int) -> np.ndarray:
+        model.predict()
+        start, share = model.learn(now)
+        size >>= shift
+        low += start * size
+        size *= share
+        at = np.flatnonzero(size <= _LOW31)
+        owners.append(at)
+        words.append(low[at] >> _U(31))
+        low[at] = (low[at] & _LOW31) << _WORD
+        size[at] <<= _WORD
+    owner = np.concatenate([*owners, rows, rows])
+    order = np.argsort(owner, kind="stable")
+    word = np.concatenate([*words, low >> _U(31), (low & _LOW31) << _U(1)])[order]
+    # A sum that ran over its 32 bits adds one to the word before.
+    while len(over := np.flatnonzero(word >> _WORD)):
+        word[over] &= _U((1 << 32) - 1)
+        word[over - 1] += _U(1)
+    return word.astype("<u4").tobytes(), np.bincount(owner, minlength=blocks), counts.pack()
+
+
+def decode_blocks(payload: bytes, sizes: np.ndarray, packed_counts: bytes, n_ids: int) -> np.ndarray:
     """The ids of ``encode_blocks``."""
-    blocks, steps = len(sizes), min(n_ids, BLOCK_IDS)
-    words = np.append(np.frombuffer(payload, "<u2"), np.zeros(4, np.uint16)).astype(_U)
-    next_word = counts_to_offsets(sizes)[:-1]
-    model, code, rows = _Model(blocks), _Range(blocks), np.arange(blocks)
-    value = np.zeros(blocks, _U)
-    for _ in range(4):
-        value = (value << _U(16)) | words[next_word]
-        next_word += 1
+    counts, blocks, steps = _Counts.unpack(packed_counts), len(sizes), min(n_ids, BLOCK_IDS)
+    words = np.frombuffer(payload, "<u4").astype(_U)
+    next_word = counts_to_offsets(sizes)[:-1] + 2
+    model, shift = _Model(blocks, counts), _U(_SHARE_BITS + counts.bits)
+    model.prepare_find()
+    # The code's distance from the lower bound, with one bit more than the bounds have.
+    code, size = (words[next_word - 2] << _WORD) | words[next_word - 1], np.full(blocks, 1 << 63, _U)
     table = np.zeros((BLOCK_IDS, blocks), np.int64)
-
-    def take(start: np.ndarray, share: np.ndarray, unit: np.ndarray) -> None:
-        code.narrow(start, share, unit)
-        for at in code.settled():
-            value[at] = (value[at] << _U(16)) | words[next_word[at]]
-            next_word[at] += 1
-
     for step in range(steps):
-        foreseen, bounds = model.predict()
-        unit = code.size >> _U(_SHARE_BITS)
-        target = ((value - code.low) // unit).astype(np.int64)
-        event = (target >= bounds[1]).astype(np.int64) + (target >= bounds[2]) + (target >= bounds[3])
-        take(bounds[event, rows], bounds[event + 1, rows] - bounds[event, rows], unit)
-        other, by_length = event == 3, model.length_bounds()
-        unit = code.size >> _U(_SHARE_BITS)
-        target = ((value - code.low) // unit).astype(np.int64)
-        bits = np.where(other, (by_length[:, 1:-1] <= target[:, None]).sum(1), 0)
-        start = np.where(other, by_length[rows, bits], 0)
-        take(start, np.where(other, by_length[rows, bits + 1], 1 << _SHARE_BITS) - start, unit)
-        rest = np.where(other, np.maximum(bits - 1, 0), 0)
-        unit = code.size >> rest.astype(_U)
-        low_bits = np.minimum(((value - code.low) // unit).astype(np.int64), (1 << rest) - 1)
-        take(low_bits, np.ones(blocks, np.int64), unit)
-        now = np.where(other, low_bits + np.where(bits > 0, 1 << rest, 0), foreseen[np.minimum(event, 2), rows])
+        model.predict()
+        size >>= shift
+        now = model.find(((code >> _U(1)) // size).view(np.int64))
+        start, share = model.learn(now)
+        code -= (start * size) << _U(1)
+        size *= share
+        at = np.flatnonzero(size <= _LOW31)
+        code[at] = (code[at] << _WORD) | words.take(next_word[at], mode="clip")
+        size[at] <<= _WORD
+        next_word[at] += 1
         table[step] = now
-        model.learn(now, event, _bit_lengths(now))
-    return table.T.reshape(-1)[:n_ids].astype(np.uint32)
+    return counts.ids[table.T.reshape(-1)[:n_ids]].astype(np.uint32)
 
 
 def _checksums(ids: np.ndarray) -> np.ndarray:
@@ -199,7 +173,7 @@ def _checksums(ids: np.ndarray) -> np.ndarray:
 
 
 _FILE_SCHEMA = ("part int, ids_before long, n_ids long, doc_ids array<long>, doc_tokens array<long>, "
-                "block_words binary, block_crc32 binary, payload binary")
+                "block_words binary, block_crc32 binary, id_counts binary, payload binary")
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: int = 2,
@@ -218,10 +192,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, end_id: i
 
         def segment() -> pa.RecordBatch:
             ids = np.concatenate(held)
-            payload, sizes = encode_blocks(ids)
+            payload, sizes, id_counts = encode_blocks(ids)
             row = [part, before, len(ids), pa.concat_arrays(keys).to_pylist(), np.concatenate(counts).tolist(),
-                   sizes.astype("<u4").tobytes(), _checksums(ids).tobytes(), payload]
-            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
+                   sizes.astype("<u4").tobytes(), _checksums(ids).tobytes(), id_counts, payload]
+            types = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 4]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names)
 
         for batch in batches:
@@ -255,12 +229,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("part_ids").over(earlier), F.lit(0)).alias("part_start"))
     segments = stored.join(F.broadcast(starts), "part").select(
-        (F.col("part_start") + F.col("ids_before")).alias("start"), "n_ids", "doc_ids", "doc_tokens", "block_words", "block_crc32", "payload")
+        (F.col("part_start") + F.col("ids_before")).alias("start"), "n_ids", "doc_ids", "doc_tokens", "block_words", "block_crc32", "id_counts", "payload")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, n_ids, keys, tokens, words, sums, payload in zip(*(c for c in batch.columns), strict=True):
-                ids = decode_blocks(payload.as_py(), np.frombuffer(words.as_py(), "<u4").astype(np.int64), n_ids.as_py())
+            for start, n_ids, keys, tokens, words, sums, id_counts, payload in zip(*(c for c in batch.columns), strict=True):
+                ids = decode_blocks(payload.as_py(), np.frombuffer(words.as_py(), "<u4").astype(np.int64), id_counts.as_py(), n_ids.as_py())
                 if _checksums(ids).tobytes() != sums.as_py():
                     raise ValueError("a block of token ids is damaged: its checksum differs")
                 counts = tokens.values.to_numpy()
