@@ -49,12 +49,9 @@ TRIGGER_MESSAGES = 20_000_000
 
 # ------------------------------------------------------------------ sources
 
-def message_stream(spark: SparkSession, path: str, glob: str | None = None,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of order messages from a folder of Parquet files."""
     reader = spark.readStream.schema(messages_schema())
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     else:
@@ -75,8 +72,9 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
 
 
 def table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order_messages table of a source folder, read as a stream."""
-    return message_stream(spark, source_dir, glob="order_messages.parquet")
+    """The order_messages table of a source folder, read as a stream, be it one file or a folder of files."""
+    # A stream takes the path of a single file only as a pattern, hence the braces.
+    return message_stream(spark, f"{source_dir.rstrip('/')}/{{order_messages}}.parquet")
 
 
 def in_order_of_arrival(spark: SparkSession, messages: DataFrame, topic_dir: str, step: str = "60 days") -> DataFrame:
@@ -151,9 +149,11 @@ def run_folder(spark: SparkSession, out: str, checkpoint: str) -> str:
     return f"{out.rstrip('/')}/run-{spark.read.text(place).first()[0]}"
 
 
-def append_to_files(stream: DataFrame, out: str, checkpoint: str) -> None:
-    """Append a stateless stream to a Parquet file sink (exactly once via its commit log)."""
+def append_to_files(stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Append a stateless stream to a Parquet file sink (exactly once via its commit log); returns all it holds."""
     _run(stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
+    # The schema is given, since a topic without any file leaves none to infer it from.
+    return stream.sparkSession.read.schema(stream.schema).parquet(out)
 
 
 def aggregate_to_table(stream_agg: DataFrame, out: str, checkpoint: str) -> None:
@@ -276,11 +276,10 @@ EVENT_SINK_COLUMNS = MESSAGE_COLUMNS + EVENT_FIELDS
 def stream_event_sink(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Land accepted events in a table and rejects apart, exactly once across restarts."""
     out = run_folder(messages.sparkSession, out, checkpoint)
-    spark = messages.sparkSession
-    append_to_files(accepted_stream(messages).select(*EVENT_SINK_COLUMNS),
-                    f"{out}/events", f"{checkpoint}/events")
+    events = append_to_files(accepted_stream(messages).select(*EVENT_SINK_COLUMNS),
+                             f"{out}/events", f"{checkpoint}/events")
     append_to_files(codec.rejects(messages), f"{out}/rejects", f"{checkpoint}/rejects")
-    return spark.read.parquet(f"{out}/events")
+    return events
 
 
 def _arrival_key() -> Column:

@@ -8,6 +8,7 @@ results are checked after one micro-batch and after several.
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 import re
 from collections import defaultdict
 from decimal import Decimal
@@ -277,6 +278,21 @@ def test_stream_late_messages_match_python(spark, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("job", ["stream_event_sink", "stream_summary"])
+def test_a_topic_table_of_several_files_gives_what_one_file_gives(spark, job):
+    source, work = data_dir("sf0.001"), new_work_dir(spark, "test-parts")
+    read_messages(spark, source).repartition(3).write.parquet(f"{work}/order_messages.parquet")
+    got, want = (getattr(jobs, job)(spark, d) for d in (work, source))
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+
+
+def test_a_topic_table_without_files_gives_an_empty_result(spark):
+    work = new_work_dir(spark, "test-no-files")
+    pathlib.Path(work, "order_messages.parquet").mkdir(parents=True)
+    assert jobs.stream_event_sink(spark, work).count() == 0
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_event_sink_holds_each_accepted_message_once(spark, scale):
     source = data_dir(scale)
