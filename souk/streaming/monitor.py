@@ -251,8 +251,7 @@ def stream_high_value_alerts(messages: DataFrame, out: str, checkpoint: str,
                              threshold=HIGH_VALUE) -> DataFrame:
     """One alert row per accepted high-value message, emitted once."""
     out = run_folder(messages.sparkSession, out, checkpoint)
-    append_to_files(alerts_of(accepted_stream(messages), threshold), out, checkpoint)
-    return messages.sparkSession.read.parquet(out)
+    return append_to_files(alerts_of(accepted_stream(messages), threshold), out, checkpoint)
 
 
 def stream_rejects(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
