@@ -265,8 +265,7 @@ def stream_late_messages(messages: DataFrame, out: str, checkpoint: str,
                          lateness_seconds: int = 3600) -> DataFrame:
     """Accepted messages that reached the broker more than ``lateness_seconds`` after purchase."""
     out = run_folder(messages.sparkSession, out, checkpoint)
-    append_to_files(late_of(accepted_stream(messages), lateness_seconds), out, checkpoint)
-    return messages.sparkSession.read.parquet(out)
+    return append_to_files(late_of(accepted_stream(messages), lateness_seconds), out, checkpoint)
 
 
 EVENT_SINK_COLUMNS = MESSAGE_COLUMNS + EVENT_FIELDS

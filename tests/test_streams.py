@@ -278,7 +278,7 @@ def test_stream_late_messages_match_python(spark, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("job", ["stream_event_sink", "stream_high_value_alerts", "stream_summary"])
+@pytest.mark.parametrize("job", ["stream_event_sink", "stream_high_value_alerts", "stream_late_messages", "stream_summary"])
 def test_a_topic_table_of_several_files_gives_what_one_file_gives(spark, job):
     source, work = data_dir("sf0.001"), new_work_dir(spark, "test-parts")
     read_messages(spark, source).repartition(3).write.parquet(f"{work}/order_messages.parquet")
