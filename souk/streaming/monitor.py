@@ -257,8 +257,7 @@ def stream_high_value_alerts(messages: DataFrame, out: str, checkpoint: str,
 def stream_rejects(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Quarantine of undecodable messages and messages with an unusable price."""
     out = run_folder(messages.sparkSession, out, checkpoint)
-    append_to_files(codec.rejects(messages), out, checkpoint)
-    return messages.sparkSession.read.parquet(out)
+    return append_to_files(codec.rejects(messages), out, checkpoint)
 
 
 def stream_late_messages(messages: DataFrame, out: str, checkpoint: str,

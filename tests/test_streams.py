@@ -278,7 +278,8 @@ def test_stream_late_messages_match_python(spark, scale):
     assert got == want
 
 
-@pytest.mark.parametrize("job", ["stream_event_sink", "stream_high_value_alerts", "stream_late_messages", "stream_summary"])
+@pytest.mark.parametrize("job", ["stream_event_sink", "stream_high_value_alerts", "stream_late_messages",
+                                 "stream_rejects", "stream_summary"])
 def test_a_topic_table_of_several_files_gives_what_one_file_gives(spark, job):
     source, work = data_dir("sf0.001"), new_work_dir(spark, "test-parts")
     read_messages(spark, source).repartition(3).write.parquet(f"{work}/order_messages.parquet")
@@ -290,7 +291,7 @@ def test_a_topic_table_of_several_files_gives_what_one_file_gives(spark, job):
 def test_a_topic_table_without_files_gives_an_empty_result(spark):
     work = new_work_dir(spark, "test-no-files")
     pathlib.Path(work, "order_messages.parquet").mkdir(parents=True)
-    assert jobs.stream_event_sink(spark, work).count() == 0
+    assert jobs.stream_rejects(spark, work).count() == jobs.stream_event_sink(spark, work).count() == 0
 
 
 @pytest.mark.parametrize("scale", SCALES)
