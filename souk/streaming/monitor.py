@@ -49,12 +49,13 @@ TRIGGER_MESSAGES = 20_000_000
 
 # ------------------------------------------------------------------ sources
 
-def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of order messages from a folder of Parquet files."""
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   whole: bool = False) -> DataFrame:
+    """A stream of order messages from a folder of Parquet files; ``whole`` takes all that is there in one trigger."""
     reader = spark.readStream.schema(messages_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    else:
+    elif not whole:
         reader = reader.option("maxBytesPerTrigger", str(TRIGGER_BYTES))
     return reader.parquet(path)
 
@@ -77,19 +78,18 @@ def table_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return message_stream(spark, f"{source_dir.rstrip('/')}/{{order_messages}}.parquet")
 
 
-def in_order_of_arrival(spark: SparkSession, messages: DataFrame, topic_dir: str, step: str = "60 days") -> DataFrame:
-    """A stream that delivers stored messages as they once arrived: each trigger takes one ``step`` of broker time.
+def in_order_of_arrival(spark: SparkSession, messages: DataFrame, topic_dir: str, step: str = "60 days") -> list[DataFrame]:
+    """Stored messages as they once arrived: one stream for each ``step`` of broker time, earliest first.
 
-    The messages are copied to ``topic_dir`` step by step.  What a trigger holds
-    depends on broker times only, never on how the stored files are laid out.  Spark
-    drops late rows by the watermark that the trigger before last left, so an empty
-    trigger follows each step: the next one then meets the watermark of all before.
+    Run them one after another with the same checkpoint.  What each delivers depends
+    on broker times only, never on how the stored files are laid out.  One parallel
+    write copies the messages to ``topic_dir``, where a step is a folder of many files.
     """
-    part = F.window("broker_time", step)["start"]
-    for n, row in enumerate(messages.select(part.alias("start")).distinct().orderBy("start").collect()):
-        messages.where(part == F.lit(row["start"])).coalesce(1).write.parquet(f"{topic_dir}/step={2 * n:06d}")
-        messages.limit(0).coalesce(1).write.parquet(f"{topic_dir}/step={2 * n + 1:06d}")
-    return message_stream(spark, f"{topic_dir}/step=*", max_files_per_trigger=1)
+    start = F.timestamp_diff("MICROSECOND", _epoch(), F.window("broker_time", step)["start"])
+    messages.withColumn("step", start).write.partitionBy("step").parquet(topic_dir)
+    stored = spark.read.schema(f"{MESSAGE_COLUMNS[0]} int, step long").parquet(topic_dir)
+    steps = [row["step"] for row in stored.select("step").distinct().orderBy("step").collect()]
+    return [message_stream(spark, f"{topic_dir}/step={n}", whole=True) for n in steps]
 
 
 def accepted_stream(messages: DataFrame) -> DataFrame:
@@ -323,15 +323,26 @@ def _wall_clock(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
-def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
+def stream_windowed_gmv(messages: DataFrame | list[DataFrame], out: str, checkpoint: str,
                         window: str = "1 hour", watermark: str = "1 hour") -> DataFrame:
     """Hourly GMV windows on purchase time; messages later than the watermark are dropped.
 
     The watermark trails the latest purchase time seen by ``watermark``.  It moves
     after each trigger.  Within one trigger nothing is late, so a backlog has to be
-    delivered in steps (:func:`in_order_of_arrival`).
+    delivered in steps (:func:`in_order_of_arrival`), as a list of streams.
     """
-    out = run_folder(messages.sparkSession, out, checkpoint)
+    spark = SparkSession.active()
+    out = run_folder(spark, out, checkpoint)
+    for part in messages if isinstance(messages, list) else [messages]:
+        upsert_log(_windowed(part, window, watermark), out, checkpoint)
+    res = read_upserted(spark, out, ["window_start"],
+                        "window_start timestamp_ntz, window_end timestamp_ntz, orders bigint, "
+                        "gmv decimal(28,2)")
+    return res.select("window_start", "window_end", "orders",
+                      money_out(F.col("gmv")).alias("gmv")).orderBy("window_start")
+
+
+def _windowed(messages: DataFrame, window: str, watermark: str) -> DataFrame:
     # Event time must be a zoned timestamp: read the wall-clock purchase time as
     # UTC, so windows and the watermark never depend on the session zone.
     acc = (accepted_stream(messages).where(F.col("order_purchase_timestamp").isNotNull())
@@ -340,14 +351,8 @@ def stream_windowed_gmv(messages: DataFrame, out: str, checkpoint: str,
            .withWatermark("_event", watermark))
     agg = acc.groupBy(F.window("_event", window).alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_price").alias("gmv"))
-    agg = agg.select(_wall_clock(F.col("w.start")).alias("window_start"),
-                     _wall_clock(F.col("w.end")).alias("window_end"), "orders", "gmv")
-    upsert_log(agg, out, checkpoint)
-    res = read_upserted(messages.sparkSession, out, ["window_start"],
-                        "window_start timestamp_ntz, window_end timestamp_ntz, orders bigint, "
-                        "gmv decimal(28,2)")
-    return res.select("window_start", "window_end", "orders",
-                      money_out(F.col("gmv")).alias("gmv")).orderBy("window_start")
+    return agg.select(_wall_clock(F.col("w.start")).alias("window_start"),
+                      _wall_clock(F.col("w.end")).alias("window_end"), "orders", "gmv")
 
 
 def order_quiet_periods(messages: DataFrame, out: str, checkpoint: str, quiet_seconds: int = 10_800) -> DataFrame:

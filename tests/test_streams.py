@@ -237,6 +237,15 @@ def test_windowed_gmv_in_steps_drops_late_messages_however_the_topic_is_stored(s
     assert {r.window_start: r.orders for r in got} == {k: n for k, n in hours.items() if n}
 
 
+def test_steps_of_a_backlog_keep_the_parallel_files_of_their_table(spark):
+    """One trigger's messages lie in several files, so that no single task writes or reads them all."""
+    work = new_work_dir(spark, "test-step-files")
+    messages = read_messages(spark, data_dir("sf0.001")).repartition(4)
+    streams = monitor.in_order_of_arrival(spark, messages, f"{work}/topic", "20000 days")
+    assert len(streams) == 1
+    assert len(list(pathlib.Path(work, "topic").glob("step=*/*.parquet"))) == 4
+
+
 def test_windowed_gmv_drops_messages_behind_the_watermark(spark):
     """Later triggers move the watermark a day ahead; a message for a closed window is ignored.
 
