@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -141,6 +142,17 @@ def test_tokens_packing_and_files(spark, docs, texts):
     assert max(ends.values()) <= 2048 and sum(ends.values()) == sum(len(v) + 1 for v in ids.values())
 
 
+def test_token_coder_needs_no_sort_of_all_ids():
+    """Ids drawn at random for the test.  A sort would hold its order and ranks too."""
+    ids = np.random.default_rng(5).zipf(1.3, 1_000_000).clip(max=49_000).astype(np.uint32)
+    tracemalloc.start()
+    payload, sizes, counts = token_files.encode_blocks(ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(ids)
+    assert np.array_equal(token_files.decode_blocks(payload, sizes, counts, len(ids)), ids)
+
+
 def test_classifiers_learn_from_a_few_examples(spark):
     r = random.Random(5)
     rows, labels = [], []
