@@ -142,6 +142,36 @@ def test_tokens_packing_and_files(spark, docs, texts):
     assert max(ends.values()) <= 2048 and sum(ends.values()) == sum(len(v) + 1 for v in ids.values())
 
 
+@needs_tokenizer
+def test_new_accented_words_go_through_the_tokenizer_in_one_text():
+    """Words made up for the test.  A text for each word would cost twice the time."""
+    words = ["".join(random.Random(k).choices("aeiouéßÿÀÇ", k=7)) for k in range(500)]
+    library, sizes = Tokenizer.from_file(TOKENIZER), []
+    table = tokens.TokenIds(tokens.read_tokenizer(TOKENIZER))
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sizes.append(len(texts))
+            return library.encode_batch_fast(texts, **options)
+
+    table._tokenizer = Counted()
+    text = " ".join(words)
+    data = np.frombuffer(text.encode(), np.uint8)
+    assert table.encode(data, np.array([0, len(data)]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) <= 1
+
+
+def test_token_coder_on_repeats_and_short_segments():
+    """Ids made up for the test: a passage that recurs with changes, ids drawn at random, and few ids."""
+    r = np.random.default_rng(8)
+    passage = np.tile(r.integers(0, 5000, 400), 60)
+    passage[r.integers(0, len(passage), 500)] = 7
+    for ids in (passage, np.concatenate([passage, r.integers(0, 49_000, 9000)]), np.zeros(5000, int), np.array([3]), np.array([0, 9, 9, 9, 0])):
+        payload, sizes, model = token_files.encode_blocks(ids.astype(np.uint32))
+        assert np.array_equal(token_files.decode_blocks(payload, sizes, model, len(ids)), ids)
+    assert len(token_files.encode_blocks(passage)[0]) < len(passage)
+
+
 def test_token_coder_needs_no_sort_of_all_ids():
     """Ids drawn at random for the test.  A sort would hold its order and ranks too."""
     ids = np.random.default_rng(5).zipf(1.3, 1_000_000).clip(max=49_000).astype(np.uint32)
